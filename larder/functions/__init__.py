@@ -5,6 +5,7 @@ from larder.functions.numbers import (
     parse_decimal,
     parse_integer,
     round_half_up_ratio,
+    round_half_up_steps,
     to_money,
 )
 from larder.functions.text import fold, first_list_entry, strip_spaces
@@ -16,6 +17,7 @@ __all__ = [
     "parse_decimal",
     "parse_integer",
     "round_half_up_ratio",
+    "round_half_up_steps",
     "to_money",
     "fold",
     "first_list_entry",

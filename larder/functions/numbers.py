@@ -37,13 +37,13 @@ def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     return _col(c).try_cast(f"decimal({precision},{scale})")
 
 
-def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """``numerator / denominator`` rounded half up to ``scale`` places, exactly.
+def round_half_up_steps(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+    """``numerator / denominator`` in whole units of 10**-scale, rounded half up, exactly.
 
     Both arguments must be non-negative integer columns.  Rounding is done in
     integer arithmetic, floor((2 * unit * n + d) / (2 * d)), so neither a binary
-    fraction nor an intermediate decimal scale can tip a value lying just under a
-    half.  A zero or NULL denominator gives NULL.  Returns a double.
+    fraction nor an intermediate decimal scale can tip a value lying just under
+    a half.  A zero or NULL denominator gives NULL.
     """
     unit = 10**scale
     num = numerator.cast("decimal(38,0)")
@@ -51,5 +51,9 @@ def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 2)
     top = num * F.lit(2 * unit) + den
     bottom = den * F.lit(2)
     # top - (top mod bottom) is a multiple of bottom, so this quotient is exact.
-    steps = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
-    return F.when(den > 0, steps.cast("double") / F.lit(float(unit)))
+    return F.when(den > 0, ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)"))
+
+
+def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+    """``numerator / denominator`` rounded half up to ``scale`` places, as a double."""
+    return round_half_up_steps(numerator, denominator, scale).cast("double") / F.lit(float(10**scale))

@@ -139,3 +139,23 @@ def top_brands_per_country(spark: SparkSession, tables_dir: str, n: int = 20) ->
 
 def top_brands_by_year(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return reports.top_brands_by_year(kpi_of(spark, tables_dir), n)
+
+
+# --- run log -------------------------------------------------------------------------
+
+def validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.runlog import validity_report as report
+
+    return report(read_table(spark, tables_dir, "run_log"))
+
+
+def run_log_step_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.runlog import step_summary
+
+    return step_summary(read_table(spark, tables_dir, "run_log"))
+
+
+def check_steps_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_steps_logged as check
+
+    return check(read_table(spark, tables_dir, "run_log"))

@@ -4,7 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "date": DateType(), "boolean": BooleanType(), "timestamp": TimestampType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A StructType from 'name type, ...' text; types are simple or decimal(p,s)."""
+    fields = []
+    for part in ddl.replace("decimal(10,2)", "decimal(10;2)").replace("decimal(3,2)", "decimal(3;2)").split(","):
+        name, type_name = part.split()
+        if type_name.startswith("decimal("):
+            precision, scale = type_name[len("decimal("):-1].split(";")
+            dtype: DataType = DecimalType(int(precision), int(scale))
+        else:
+            dtype = _TYPES[type_name]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
 
 # Raw dump columns, all read as text.  Hyphenated spellings found in some dumps
 # ('energy-kcal_100g', 'saturated-fat_100g') are accepted as aliases.
@@ -17,7 +49,7 @@ RAW_COLUMNS = [
     "salt_100g", "sodium_100g",
 ]
 RAW_ALIASES = {"energy_kcal_100g": "energy-kcal_100g", "saturated_fat_100g": "saturated-fat_100g"}
-RAW_SCHEMA = StructType.fromDDL(", ".join(f"{c} string" for c in RAW_COLUMNS))
+RAW_SCHEMA = _schema(", ".join(f"{c} string" for c in RAW_COLUMNS))
 
 # The seven bounded nutrients, in silver column order.
 NUTRIENTS = [
@@ -25,7 +57,7 @@ NUTRIENTS = [
     "salt_100g", "proteins_100g", "fiber_100g",
 ]
 
-SILVER_SCHEMA = StructType.fromDDL(
+SILVER_SCHEMA = _schema(
     "code string, product_name string, brand_name string, category_code string, "
     "countries_multi string, last_modified_t bigint, nutriscore_grade string, "
     "nova_group int, environmental_score_grade string, energy_kcal_100g double, "
@@ -34,28 +66,28 @@ SILVER_SCHEMA = StructType.fromDDL(
 )
 SILVER_COLUMNS = SILVER_SCHEMA.fieldNames()
 
-DIM_TIME_SCHEMA = StructType.fromDDL(
+DIM_TIME_SCHEMA = _schema(
     "time_sk int, date date, year int, month int, day int, week int, iso_week string"
 )
-DIM_BRAND_SCHEMA = StructType.fromDDL("brand_sk bigint, brand_name string")
-DIM_CATEGORY_SCHEMA = StructType.fromDDL(
+DIM_BRAND_SCHEMA = _schema("brand_sk bigint, brand_name string")
+DIM_CATEGORY_SCHEMA = _schema(
     "category_sk bigint, category_code string, category_name_fr string, parent_category_sk bigint"
 )
-DIM_COUNTRY_SCHEMA = StructType.fromDDL(
+DIM_COUNTRY_SCHEMA = _schema(
     "country_sk bigint, country_code string, country_name_fr string"
 )
-DIM_PRODUCT_SCHEMA = StructType.fromDDL(
+DIM_PRODUCT_SCHEMA = _schema(
     "product_sk bigint, code string, product_name string, brand_sk bigint, "
     "primary_category_sk bigint, countries_multi string, effective_from date, "
     "effective_to date, is_current boolean"
 )
 _MONEY = ", ".join(f"{c} decimal(10,2)" for c in NUTRIENTS + ["sodium_100g"])
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA = _schema(
     f"fact_sk bigint, product_sk bigint, time_sk int, {_MONEY}, nutriscore_grade string, "
     "nova_group int, ecoscore_grade string, completeness_score decimal(3,2), "
     "quality_issues_json string"
 )
-RUN_LOG_SCHEMA = StructType.fromDDL(
+RUN_LOG_SCHEMA = _schema(
     "log_id bigint, job_name string, step_name string, input_count bigint, "
     "output_count bigint, rejected_count bigint, timestamp timestamp"
 )
