@@ -20,3 +20,8 @@ def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` hinted for broadcast when its known row count is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df

@@ -26,39 +26,73 @@ def fold_members(df: DataFrame, column: str) -> DataFrame:
     spellings = df.select(F.col(column).alias("spelling")).where(F.col("spelling").isNotNull()).distinct()
     return spellings.withColumn("member", F.min("spelling").over(Window.partitionBy(fold("spelling"))))
 
-def number_rows(
+def number_rows_grouped(
     df: DataFrame,
     order: list[Column | str],
     name: str,
-    offset: Column | int = 0,
+    group: str | None = None,
+    offset: int = 0,
     num_partitions: int | None = None,
-) -> DataFrame:
-    """Number rows 1..n (plus ``offset``) in the total order ``order``, without one task.
+) -> tuple[DataFrame, dict]:
+    """Number rows 1..n (plus ``offset``) in the total order ``order``, restarting
+    per value of ``group`` if given; return the frame and the row count per group.
 
     A global ``row_number()`` over an unpartitioned window would move every row
-    to a single task.  Instead rows are range-partitioned on the order and
-    sorted within partitions; each row's position inside its partition comes
-    from ``monotonically_increasing_id``; per-partition sizes (one row per
-    partition, a bound fixed by the partition count) give each partition its
-    starting number, broadcast back.  Range bounds are sampled, so the
-    partitioned frame is checkpointed once to make both passes see the same
-    rows in the same places.
+    to a single task.  Instead rows are range-partitioned on (group, order) and
+    sorted within partitions; a row's place inside its partition comes from
+    ``monotonically_increasing_id``.  Per-partition sizes (one row per partition
+    and group, so bounded by the partition count, not by the data) are gathered
+    to turn places into numbers with a literal lookup.  Range bounds are
+    sampled, so the partitioned frame is checkpointed to the shared checkpoint
+    folder first: the sizing pass and the numbering pass then see the same rows
+    in the same places, even if executors are lost in between.
     """
     checkpoint_dir(df.sparkSession)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full_order = ([F.col(group).asc()] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
+    group_col = (F.col(group) if group else F.lit(None)).cast("string")
     ordered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_group", group_col)
     ).checkpoint(eager=True)
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        "_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")
-    )
-    off = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = ordered.join(F.broadcast(starts), "_part").withColumn(
-        name, (F.col("_start") + (F.col("_pos") - F.col("_first")) + 1 + off).cast("bigint")
+    stats = ordered.groupBy("_part", "_group").agg(F.count(F.lit(1)).alias("size"), F.min("_pos").alias("first"))
+    shift: list[Column] = []
+    totals: dict = {}
+    for row in sorted(stats.collect(), key=lambda r: r["_part"]):
+        before = totals.get(row["_group"], 0)
+        key = F.struct(F.lit(row["_part"]).cast("int").alias("_part"), F.lit(row["_group"]).cast("string").alias("_group"))
+        shift += [key, F.lit(before - row["first"] + 1 + offset).cast("bigint")]
+        totals[row["_group"]] = before + row["size"]
+    if not shift:
+        return ordered.withColumn(name, F.lit(None).cast("bigint")).drop("_part", "_pos", "_group"), {}
+    place = F.struct(F.col("_part").cast("int").alias("_part"), F.col("_group").alias("_group"))
+    numbered = ordered.withColumn(
+        name, (F.col("_pos") + F.element_at(F.create_map(*shift), place)).cast("bigint")
     )
-    return numbered.drop("_part", "_pos", "_first", "_start")
+    return numbered.drop("_part", "_pos", "_group"), totals
+
+
+def number_rows_counted(
+    df: DataFrame,
+    order: list[Column | str],
+    name: str,
+    offset: int = 0,
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Number rows 1..n (plus ``offset``) in the total order ``order``; also return n."""
+    numbered, totals = number_rows_grouped(df, order, name, None, offset, num_partitions)
+    return numbered, sum(totals.values())
+
+
+def number_rows(
+    df: DataFrame,
+    order: list[Column | str],
+    name: str,
+    offset: int = 0,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Number rows 1..n (plus ``offset``) in the total order ``order``; see ``number_rows_grouped``."""
+    return number_rows_counted(df, order, name, offset, num_partitions)[0]

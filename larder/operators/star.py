@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import day_from_epoch, day_key, iso_week_label
 from larder.functions.numbers import to_money
 from larder.functions.text import first_list_entry
 from larder.operators.cleaning import completeness_score, quality_issues
-from larder.operators.joins import sized
-from larder.operators.keys import fold_members, number_rows
+from larder.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, sized
+from larder.operators.keys import number_rows_counted, number_rows_grouped
+from larder.functions.text import fold
 from larder.schemas import NUTRIENTS
 
 DEFAULT_RUN_DATE = dt.date(2026, 7, 1)
@@ -38,6 +39,11 @@ class Star:
     category_lookup: DataFrame | None = None
     country_lookup: DataFrame | None = None
     keyed_products: DataFrame | None = None
+    sizes: dict[str, int] | None = None
+
+    def rows(self, table: str) -> int | None:
+        """Known row count of a table built in this job, else None."""
+        return (self.sizes or {}).get(table)
 
 
 def dim_time(silver: DataFrame) -> DataFrame:
@@ -58,47 +64,57 @@ def dim_time(silver: DataFrame) -> DataFrame:
     )
 
 
-def _members_with_keys(spellings: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """(dimension, lookup) for folded members of a label column.
-
-    The dimension numbers members 1..n in code-point order; the lookup maps every
-    spelling seen to its member's key.
+# Label dimensions: which silver expression feeds each, and which values count.
+def _label_sources() -> dict[str, tuple]:
+    country = first_list_entry("countries_multi")
+    return {
+        # The whole brand string is one member, so 'x, y' is one brand; '' is not one.
+        "brand": (F.col("brand_name"), F.col("brand_name") != ""),
+        # Every non-NULL category tag, '' included.
+        "category": (F.col("category_code"), F.col("category_code").isNotNull()),
+        # First entry of the country list, untranslated; '' is dropped.
+        "country": (country, country != ""),
+    }
+
+
+def label_members(silver: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Members of the brand, category and country dimensions, built in one pass.
+
+    Returns (members, lookup, sizes): members are (kind, member, sk) numbered
+    1..n per kind in code-point order; the lookup maps every (kind, spelling)
+    to its member and key; sizes counts members per kind.  Spellings equal
+    ignoring case and accents form one member, named by the smallest spelling.
+    A binary ``distinct`` runs first (hash aggregate, map-side combine), so the
+    collation-aware steps only see distinct spellings.
     """
-    mapping = fold_members(spellings, "label")
-    members = mapping.select(F.col("member").alias(name)).distinct()
-    dim = number_rows(members, [F.col(name)], key)
-    lookup = mapping.join(sized(dim), mapping["member"] == dim[name]).select(
-        F.col("spelling"), F.col(key), F.col(name)
+    sources = _label_sources()
+    tagged = F.array(*[
+        F.when(keep, F.struct(F.lit(kind).alias("kind"), expr.alias("spelling")))
+        for kind, (expr, keep) in sources.items()
+    ])
+    spellings = (
+        silver.select(F.explode(F.array_compact(tagged)).alias("t"))
+        .select("t.kind", "t.spelling")
+        .distinct()
     )
-    return dim, lookup
-
-
-def brand_dimension(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Brand members from non-NULL, non-empty brand names; 'x, y' is one brand."""
-    labels = silver.select(F.col("brand_name").alias("label")).where(F.col("label") != "")
-    dim, lookup = _members_with_keys(labels, "brand_sk", "brand_name")
-    return dim.select("brand_sk", "brand_name"), lookup
-
-
-def category_dimension(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Category members from non-NULL category tags; '' is a member; no hierarchy."""
-    labels = silver.select(F.col("category_code").alias("label")).where(F.col("label").isNotNull())
-    dim, lookup = _members_with_keys(labels, "category_sk", "category_code")
-    dim = dim.select(
-        "category_sk",
-        "category_code",
-        F.col("category_code").alias("category_name_fr"),
-        F.lit(None).cast("bigint").alias("parent_category_sk"),
+    mapping = spellings.withColumn(
+        "member", F.min("spelling").over(Window.partitionBy("kind", fold("spelling")))
     )
-    return dim, lookup
+    members = mapping.select("kind", "member").distinct()
+    numbered, sizes = number_rows_grouped(members, [F.col("member")], "sk", group="kind")
+    lookup = mapping.join(F.broadcast(numbered) if sum(sizes.values()) <= BROADCAST_ROW_LIMIT else numbered,
+                          ["kind", "member"])
+    lookup = lookup.persist()
+    spelling_counts = {r["kind"]: r["count"] for r in lookup.groupBy("kind").count().collect()}
+    counts = {k: sizes.get(k, 0) for k in sources}
+    counts.update({f"{k}_spellings": spelling_counts.get(k, 0) for k in sources})
+    return numbered, lookup, counts
 
 
-def country_dimension(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Country members from the first entry of each country list, untranslated."""
-    labels = silver.select(first_list_entry("countries_multi").alias("label")).where(F.col("label") != "")
-    dim, lookup = _members_with_keys(labels, "country_sk", "country_code")
-    dim = dim.select("country_sk", "country_code", F.col("country_code").alias("country_name_fr"))
-    return dim, lookup
+def _lookup(lookup: DataFrame, kind: str, key: str, name: str, rows: int) -> DataFrame:
+    """One kind's spelling lookup, hinted for broadcast when its measured size allows."""
+    out = lookup.where(F.col("kind") == kind).select("spelling", F.col("sk").alias(key), F.col("member").alias(name))
+    return broadcast_if_small(out, rows)
 
 
 def key_products(
@@ -106,16 +122,18 @@ def key_products(
     brand_lookup: DataFrame,
     category_lookup: DataFrame,
     offset: int = 0,
-) -> DataFrame:
-    """Silver rows with brand and category keys and a product key in code order."""
-    brands = sized(brand_lookup.select(F.col("spelling").alias("brand_name"), "brand_sk"))
-    categories = sized(
-        category_lookup.select(
-            F.col("spelling").alias("category_code"), F.col("category_sk").alias("primary_category_sk")
-        )
+) -> tuple[DataFrame, int]:
+    """Silver rows with brand and category keys and a product key in code order.
+
+    The lookups are one row per spelling, hinted for broadcast by their
+    measured size, so the large side is never shuffled for them.
+    """
+    brands = brand_lookup.select(F.col("spelling").alias("brand_name"), "brand_sk")
+    categories = category_lookup.select(
+        F.col("spelling").alias("category_code"), F.col("category_sk").alias("primary_category_sk")
     )
     keyed = rows.join(brands, "brand_name", "left").join(categories, "category_code", "left")
-    return number_rows(keyed, [F.col("code")], "product_sk", offset=offset)
+    return number_rows_counted(keyed, [F.col("code")], "product_sk", offset=offset)
 
 
 def product_rows(keyed: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -164,10 +182,25 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
     dimension and the fact are two projections of the same keyed frame.
     """
     d_time = dim_time(silver)
-    d_brand, brand_lookup = brand_dimension(silver)
-    d_category, category_lookup = category_dimension(silver)
-    d_country, country_lookup = country_dimension(silver)
-    keyed = key_products(silver, brand_lookup, category_lookup)
+    members, lookup, n = label_members(silver)
+
+    def of(kind: str) -> DataFrame:
+        return members.where(F.col("kind") == kind)
+
+    d_brand = of("brand").select(F.col("sk").alias("brand_sk"), F.col("member").alias("brand_name"))
+    d_category = of("category").select(
+        F.col("sk").alias("category_sk"),
+        F.col("member").alias("category_code"),
+        F.col("member").alias("category_name_fr"),
+        F.lit(None).cast("bigint").alias("parent_category_sk"),
+    )
+    d_country = of("country").select(
+        F.col("sk").alias("country_sk"), F.col("member").alias("country_code"), F.col("member").alias("country_name_fr")
+    )
+    brand_lookup = _lookup(lookup, "brand", "brand_sk", "brand_name", n["brand_spellings"])
+    category_lookup = _lookup(lookup, "category", "category_sk", "category_code", n["category_spellings"])
+    country_lookup = _lookup(lookup, "country", "country_sk", "country_code", n["country_spellings"])
+    keyed, n_product = key_products(silver, brand_lookup, category_lookup)
     return Star(
         dim_time=d_time,
         dim_brand=d_brand,
@@ -179,6 +212,8 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
         category_lookup=category_lookup,
         country_lookup=country_lookup,
         keyed_products=keyed,
+        sizes={"dim_brand": n["brand"], "dim_category": n["category"], "dim_country": n["country"],
+               "dim_product": n_product, "fact": n_product, "country_spellings": n["country_spellings"]},
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import first_list_entry
 from larder.operators.cleaning import healthy_flag
-from larder.operators.joins import sized
+from larder.operators.joins import broadcast_if_small, sized
 from larder.functions.text import fold
 from larder.operators.star import Star, fact_rows
 from larder.schemas import NUTRIENTS
@@ -36,10 +36,18 @@ def product_facts(star: Star) -> DataFrame:
     return star.fact.join(current, "product_sk")
 
 
+def _small(star: Star, table: str, df: DataFrame) -> DataFrame:
+    """A dimension hinted for broadcast by its known size, or measured when stored."""
+    n = star.rows(table)
+    return sized(df) if n is None else broadcast_if_small(df, n)
+
+
 def _reporting_base(star: Star) -> DataFrame:
     """Facts whose product has a brand and whose day is known, with both attached."""
-    brands = sized(star.dim_brand.select("brand_sk", "brand_name"))
-    days = sized(star.dim_time.select("time_sk", "date", "year", "month", "week", "iso_week"))
+    brands = _small(star, "dim_brand", star.dim_brand.select("brand_sk", "brand_name"))
+    # One row per calendar day seen; the adaptive planner broadcasts it from its
+    # measured size, with a shuffle join beyond the threshold.
+    days = star.dim_time.select("time_sk", "date", "year", "month", "week", "iso_week")
     return (
         product_facts(star)
         .join(brands, "brand_sk", "inner")
@@ -56,17 +64,21 @@ def reporting_kpi(star: Star) -> DataFrame:
 def all_kpi(star: Star) -> DataFrame:
     """The dashboard's 24-column view: reporting rows plus month, category, first
     country, sodium, healthy flag, and brand and category sizes over the view."""
-    categories = sized(
+    categories = _small(
+        star,
+        "dim_category",
         star.dim_category.select(
             F.col("category_sk").alias("primary_category_sk"), F.col("category_name_fr").alias("category")
-        )
+        ),
     )
     rows = (
         _reporting_base(star)
         .join(categories, "primary_category_sk", "left")
         .withColumn("_first_country", first_list_entry("countries_multi"))
     )
-    countries = sized(_country_lookup(star, rows))
+    countries = _country_lookup(star, rows)
+    known = star.rows("country_spellings")
+    countries = sized(countries) if known is None else broadcast_if_small(countries, known)
     rows = rows.join(countries, "_first_country", "left").withColumn("is_healthy_score", healthy_flag())
     return with_group_sizes(rows).select(*ALL_KPI_COLUMNS)
 
@@ -96,11 +108,12 @@ def with_group_sizes(rows: DataFrame) -> DataFrame:
     window per brand, so one brand holding a large share of rows is never sent to
     a single task.
     """
-    brand_sizes = sized(rows.groupBy("brand_name").agg(F.count(F.lit(1)).alias("total_brand_products")))
-    category_sizes = sized(
-        rows.groupBy(F.col("category").alias("_size_category")).agg(
-            F.count(F.lit(1)).alias("total_category_products")
-        )
+    # Sizes are one row per brand or category.  The adaptive planner measures
+    # them after the aggregation and broadcasts them when small, or keeps a
+    # shuffle join (splitting skewed keys) when they are not.
+    brand_sizes = rows.groupBy("brand_name").agg(F.count(F.lit(1)).alias("total_brand_products"))
+    category_sizes = rows.groupBy(F.col("category").alias("_size_category")).agg(
+        F.count(F.lit(1)).alias("total_category_products")
     )
     return rows.join(brand_sizes, "brand_name", "left").join(
         category_sizes, rows["category"].eqNullSafe(category_sizes["_size_category"]), "left"
