@@ -159,3 +159,129 @@ def check_steps_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.quality import check_steps_logged as check
 
     return check(read_table(spark, tables_dir, "run_log"))
+
+
+# --- raw-dump audits --------------------------------------------------------------
+
+def product_latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import product_latest_raw as latest
+
+    return latest(feed(spark, tables_dir))
+
+
+def rejected_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import rejected_rows
+
+    return rejected_rows(feed(spark, tables_dir))
+
+
+def product_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import product_version_stats as stats
+
+    return stats(feed(spark, tables_dir))
+
+
+def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import feed_quality_profile as profile
+
+    return profile(feed(spark, tables_dir))
+
+
+def nutrient_bounds_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import nutrient_bounds_audit as audit
+
+    return audit(feed(spark, tables_dir))
+
+
+def before_after_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import before_after_quality as compare
+
+    raw = feed(spark, tables_dir)
+    star = build_star(silver_of(raw))
+    return compare(raw, star.keyed_products, star.dim_brand)
+
+
+def brand_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import brand_spelling_variants as variants
+
+    raw = feed(spark, tables_dir)
+    star = build_star(silver_of(raw))
+    return variants(raw, star.keyed_products, star.dim_brand)
+
+
+def products_per_listed_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import products_per_listed_country as per_country
+
+    return per_country(silver_of(feed(spark, tables_dir)))
+
+
+def quality_issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import quality_issue_counts as counts
+
+    return counts(star_of(spark, tables_dir).fact)
+
+
+def approx_feed_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import approx_feed_cardinalities as approx
+
+    return approx(feed(spark, tables_dir))
+
+
+def approx_distinct_brands_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.profiling import approx_distinct_brands_per_country as approx
+
+    star = star_of(spark, tables_dir)
+    return approx(star.keyed_products, star.country_lookup, star.brand_lookup)
+
+
+# --- data-quality checks -------------------------------------------------------------
+
+def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_orphans as check
+
+    return check(star_of(spark, tables_dir))
+
+
+def check_unique_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_unique_barcodes as check
+
+    return check(star_of(spark, tables_dir).dim_product)
+
+
+def check_country_label(spark: SparkSession, tables_dir: str, label: str = "haïti") -> DataFrame:
+    from larder.operators.quality import check_country_label as check
+
+    return check(star_of(spark, tables_dir).dim_country, label)
+
+
+def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_score_range as check
+
+    return check(kpi_of(spark, tables_dir))
+
+
+def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_volume as check
+
+    star = star_of(spark, tables_dir)
+    return check(views.all_kpi(star), star.keyed_products)
+
+
+def check_healthy_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_healthy_flag as check
+
+    return check(kpi_of(spark, tables_dir))
+
+
+def check_salt_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import check_salt_ratio as check
+
+    return check(kpi_of(spark, tables_dir))
+
+
+def acceptance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.quality import acceptance_checks as checks
+
+    star = star_of(spark, tables_dir)
+    log = read_table(spark, tables_dir, "run_log")
+    return checks(star, views.all_kpi(star), star.keyed_products, log)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -34,8 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A local session runs every executor on this machine, so a scratch
+        # folder here is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="larder-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
