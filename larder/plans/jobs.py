@@ -285,3 +285,47 @@ def acceptance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = star_of(spark, tables_dir)
     log = read_table(spark, tables_dir, "run_log")
     return checks(star, views.all_kpi(star), star.keyed_products, log)
+
+
+# --- loads --------------------------------------------------------------------------------
+
+def scratch_store(spark: SparkSession, purpose: str) -> str:
+    """A fresh store folder for one run, inside the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def build_datamart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Full reload into ``store`` (a fresh folder if None); returns the seven log rows."""
+    from larder.plans.datamart import load_datamart
+
+    return load_datamart(
+        feed(spark, tables_dir),
+        store or scratch_store(spark, "datamart"),
+        run_log=read_table(spark, tables_dir, "run_log"),
+    )
+
+
+def build_datamart_capped(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The full reload with the reference's cap on raw rows before deduplication."""
+    from larder.plans.datamart import REFERENCE_ROW_CAP, load_datamart
+
+    return load_datamart(
+        feed(spark, tables_dir),
+        store or scratch_store(spark, "datamart"),
+        run_log=read_table(spark, tables_dir, "run_log"),
+        cap=REFERENCE_ROW_CAP,
+    )
+
+
+def datamart_reload_with_batch(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Full reload over the stored dump and its delta together, latest version winning."""
+    from larder.plans.datamart import load_datamart
+
+    both = feed(spark, tables_dir).unionByName(read_raw(spark, tables_dir, "product_batch"))
+    return load_datamart(
+        both,
+        store or scratch_store(spark, "datamart"),
+        run_log=read_table(spark, tables_dir, "run_log"),
+    )

@@ -2,7 +2,9 @@
 
 Each query that reads the raw dump builds silver, the star and the views with
 the shared CTEs in ``sql/star_prelude.sql`` and appends its own final SELECT.
-Files that start with ``-- standalone`` read their tables directly.  The SQL
+Files that start with ``-- standalone`` read their tables directly; files that
+start with ``-- over: product_feed and product_batch`` build the star from the
+dump and its delta together.  The SQL
 states what a query returns, independently of the Spark plan, and is used to
 test the jobs.
 """
@@ -26,5 +28,10 @@ def reference_sql(name: str) -> str:
     if body.startswith("-- standalone"):
         return body
     prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text().rstrip()
-    separator = "\n" if body.lstrip().startswith(",") else "\n"
-    return prelude + separator + body
+    if body.startswith("-- over: product_feed and product_batch"):
+        prelude = prelude.replace(
+            "    FROM product_feed\n",
+            "    FROM (SELECT * FROM product_feed UNION ALL SELECT * FROM product_batch)\n",
+            1,
+        )
+    return prelude + "\n" + body
