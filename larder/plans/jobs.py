@@ -329,3 +329,47 @@ def datamart_reload_with_batch(spark: SparkSession, tables_dir: str, store: str
         store or scratch_store(spark, "datamart"),
         run_log=read_table(spark, tables_dir, "run_log"),
     )
+
+
+# --- delta batches ------------------------------------------------------------------------
+
+def batch_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delta batch cleaned and deduplicated like the dump."""
+    checkpoint_dir(spark)
+    return silver(read_raw(spark, tables_dir, "product_batch")).checkpoint(eager=True)
+
+
+def _keyed_batch(spark: SparkSession, tables_dir: str):
+    from larder.operators.history import key_batch
+
+    star = star_of(spark, tables_dir)
+    return star, key_batch(batch_silver(spark, tables_dir), star.dim_brand, star.dim_category)
+
+
+def product_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.history import product_upsert as upsert
+
+    star, batch = _keyed_batch(spark, tables_dir)
+    return upsert(star.dim_product, batch)
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.history import product_history as history
+
+    star, batch = _keyed_batch(spark, tables_dir)
+    return history(star.dim_product, batch)
+
+
+def batch_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.history import batch_change_detection as detect
+
+    return detect(silver_of(feed(spark, tables_dir)), batch_silver(spark, tables_dir))
+
+
+def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.history import fact_upsert as merge
+    from larder.operators.history import product_upsert as upsert
+
+    star, batch = _keyed_batch(spark, tables_dir)
+    products = upsert(star.dim_product, batch)
+    return merge(star.fact, products, batch.rows)
