@@ -373,3 +373,39 @@ def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     star, batch = _keyed_batch(spark, tables_dir)
     products = upsert(star.dim_product, batch)
     return merge(star.fact, products, batch.rows)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _stream_into(spark: SparkSession, tables_dir: str, updates_of, purpose: str) -> str:
+    """Run a stream over the dump and its delta until consumed; return its table folder."""
+    from larder.streaming.feed_stream import dump_stream, run_upserts
+
+    store = scratch_store(spark, purpose)
+    query = run_upserts(updates_of(dump_stream(spark, tables_dir)), f"{store}/table", f"{store}/progress")
+    query.awaitTermination()
+    return f"{store}/table"
+
+
+def stream_latest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.streaming.feed_stream import latest_products_updates, read_latest_products
+
+    return read_latest_products(spark, _stream_into(spark, tables_dir, latest_products_updates, "stream-latest"))
+
+
+def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.streaming.feed_stream import ingest_count_updates, read_ingest_counts
+
+    return read_ingest_counts(spark, _stream_into(spark, tables_dir, ingest_count_updates, "stream-ingest"))
+
+
+def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.streaming.feed_stream import anomaly_alert_updates, read_anomaly_alerts
+
+    return read_anomaly_alerts(spark, _stream_into(spark, tables_dir, anomaly_alert_updates, "stream-alerts"))
+
+
+def stream_brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.streaming.feed_stream import brand_product_counts
+
+    return brand_product_counts(stream_latest_products(spark, tables_dir))
