@@ -181,7 +181,7 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
     Keys are assigned here, so nothing is read back from a store; the product
     dimension and the fact are two projections of the same keyed frame.
     """
-    d_time = dim_time(silver)
+    d_time, n_days = sized_table(dim_time(silver))
     members, lookup, n = label_members(silver)
 
     def of(kind: str) -> DataFrame:
@@ -212,11 +212,17 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
         category_lookup=category_lookup,
         country_lookup=country_lookup,
         keyed_products=keyed,
-        sizes={"dim_brand": n["brand"], "dim_category": n["category"], "dim_country": n["country"],
+        sizes={"dim_time": n_days, "dim_brand": n["brand"], "dim_category": n["category"], "dim_country": n["country"],
                "dim_product": n_product, "fact": n_product, "country_spellings": n["country_spellings"]},
     )
 
 
+def sized_table(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` persisted, with its row count (one pass; later reads hit the cache)."""
+    df = df.persist()
+    return df, df.count()
+
+
 def current_products(dim_product: DataFrame) -> DataFrame:
     """Current product versions: (product_sk, code)."""
     return dim_product.where("is_current").select("product_sk", "code")

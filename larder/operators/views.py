@@ -36,6 +36,15 @@ def product_facts(star: Star) -> DataFrame:
     return star.fact.join(current, "product_sk")
 
 
+def _rows(star: Star, table: str) -> int:
+    """Rows of a star table: known when built in this job, else counted once."""
+    n = star.rows(table)
+    if n is None:
+        n = getattr(star, table).count()
+        star.sizes = {**(star.sizes or {}), table: n}
+    return n
+
+
 def _small(star: Star, table: str, df: DataFrame) -> DataFrame:
     """A dimension hinted for broadcast by its known size, or measured when stored."""
     n = star.rows(table)
@@ -45,9 +54,7 @@ def _small(star: Star, table: str, df: DataFrame) -> DataFrame:
 def _reporting_base(star: Star) -> DataFrame:
     """Facts whose product has a brand and whose day is known, with both attached."""
     brands = _small(star, "dim_brand", star.dim_brand.select("brand_sk", "brand_name"))
-    # One row per calendar day seen; the adaptive planner broadcasts it from its
-    # measured size, with a shuffle join beyond the threshold.
-    days = star.dim_time.select("time_sk", "date", "year", "month", "week", "iso_week")
+    days = _small(star, "dim_time", star.dim_time.select("time_sk", "date", "year", "month", "week", "iso_week"))
     return (
         product_facts(star)
         .join(brands, "brand_sk", "inner")
@@ -80,7 +87,9 @@ def all_kpi(star: Star) -> DataFrame:
     known = star.rows("country_spellings")
     countries = sized(countries) if known is None else broadcast_if_small(countries, known)
     rows = rows.join(countries, "_first_country", "left").withColumn("is_healthy_score", healthy_flag())
-    return with_group_sizes(rows).select(*ALL_KPI_COLUMNS)
+    brands = _rows(star, "dim_brand")
+    categories_n = _rows(star, "dim_category") + 1
+    return with_group_sizes(rows, brands, categories_n).select(*ALL_KPI_COLUMNS)
 
 
 def _country_lookup(star: Star, rows: DataFrame) -> DataFrame:
@@ -101,20 +110,24 @@ def _country_lookup(star: Star, rows: DataFrame) -> DataFrame:
     )
 
 
-def with_group_sizes(rows: DataFrame) -> DataFrame:
+def with_group_sizes(rows: DataFrame, brand_bound: int | None = None, category_bound: int | None = None) -> DataFrame:
     """Add each row's brand size and category size over ``rows`` (NULL categories together).
 
     Sizes are pre-aggregated (map-side combine) and joined back, rather than a
     window per brand, so one brand holding a large share of rows is never sent to
-    a single task.
+    a single task.  The size tables have at most one row per brand or category
+    member; given those bounds they are broadcast when small enough, so the
+    view rows are not shuffled for them.  Without bounds the adaptive planner
+    decides from the measured sizes.
     """
-    # Sizes are one row per brand or category.  The adaptive planner measures
-    # them after the aggregation and broadcasts them when small, or keeps a
-    # shuffle join (splitting skewed keys) when they are not.
     brand_sizes = rows.groupBy("brand_name").agg(F.count(F.lit(1)).alias("total_brand_products"))
     category_sizes = rows.groupBy(F.col("category").alias("_size_category")).agg(
         F.count(F.lit(1)).alias("total_category_products")
     )
+    if brand_bound is not None:
+        brand_sizes = broadcast_if_small(brand_sizes, brand_bound)
+    if category_bound is not None:
+        category_sizes = broadcast_if_small(category_sizes, category_bound)
     return rows.join(brand_sizes, "brand_name", "left").join(
         category_sizes, rows["category"].eqNullSafe(category_sizes["_size_category"]), "left"
     )
