@@ -121,10 +121,13 @@ def key_products(
     rows: DataFrame,
     brand_lookup: DataFrame,
     category_lookup: DataFrame,
-    offset: int = 0,
-) -> tuple[DataFrame, int]:
+    offset: int | None = 0,
+) -> tuple[DataFrame, int | None]:
     """Silver rows with brand and category keys and a product key in code order.
 
+    With ``offset=None`` product keys are left NULL: the KPI views never show
+    them, so report jobs skip the distributed numbering.
+
     The lookups are one row per spelling, hinted for broadcast by their
     measured size, so the large side is never shuffled for them.
     """
@@ -133,6 +136,8 @@ def key_products(
         F.col("spelling").alias("category_code"), F.col("category_sk").alias("primary_category_sk")
     )
     keyed = rows.join(brands, "brand_name", "left").join(categories, "category_code", "left")
+    if offset is None:
+        return keyed.withColumn("product_sk", F.lit(None).cast("bigint")), None
     return number_rows_counted(keyed, [F.col("code")], "product_sk", offset=offset)
 
 
@@ -175,11 +180,13 @@ def fact_rows(keyed: DataFrame, carry: list[str] | None = None) -> DataFrame:
     return rounded.withColumn("quality_issues_json", issues).drop("_name", "_brand")
 
 
-def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
+def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE, number_products: bool = True) -> Star:
     """All five dimensions and the fact from one silver frame.
 
     Keys are assigned here, so nothing is read back from a store; the product
-    dimension and the fact are two projections of the same keyed frame.
+    dimension and the fact are two projections of the same keyed frame.  With
+    ``number_products=False`` product and fact keys stay NULL, which is enough
+    for the KPI views and the reports over them, but not for the tables.
     """
     d_time, n_days = sized_table(dim_time(silver))
     members, lookup, n = label_members(silver)
@@ -200,7 +207,7 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
     brand_lookup = _lookup(lookup, "brand", "brand_sk", "brand_name", n["brand_spellings"])
     category_lookup = _lookup(lookup, "category", "category_sk", "category_code", n["category_spellings"])
     country_lookup = _lookup(lookup, "country", "country_sk", "country_code", n["country_spellings"])
-    keyed, n_product = key_products(silver, brand_lookup, category_lookup)
+    keyed, n_product = key_products(silver, brand_lookup, category_lookup, 0 if number_products else None)
     return Star(
         dim_time=d_time,
         dim_brand=d_brand,
@@ -213,7 +220,8 @@ def build_star(silver: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> Star:
         country_lookup=country_lookup,
         keyed_products=keyed,
         sizes={"dim_time": n_days, "dim_brand": n["brand"], "dim_category": n["category"], "dim_country": n["country"],
-               "dim_product": n_product, "fact": n_product, "country_spellings": n["country_spellings"]},
+               "country_spellings": n["country_spellings"],
+               **({"dim_product": n_product, "fact": n_product} if number_products else {})},
     )
 
 

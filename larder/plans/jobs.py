@@ -31,8 +31,14 @@ def star_of(spark: SparkSession, tables_dir: str) -> Star:
     return build_star(silver_of(feed(spark, tables_dir)))
 
 
+def label_star_of(spark: SparkSession, tables_dir: str) -> Star:
+    """The star without product keys: dimensions, lookups and unkeyed fact rows."""
+    return build_star(silver_of(feed(spark, tables_dir)), number_products=False)
+
+
 def kpi_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.all_kpi(star_of(spark, tables_dir))
+    """The 24-column view; it shows no product keys, so none are numbered."""
+    return views.all_kpi(build_star(silver_of(feed(spark, tables_dir)), number_products=False))
 
 
 # --- silver and the star -------------------------------------------------------
@@ -42,19 +48,19 @@ def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_time_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).dim_time
+    return label_star_of(spark, tables_dir).dim_time
 
 
 def dim_brand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).dim_brand
+    return label_star_of(spark, tables_dir).dim_brand
 
 
 def dim_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).dim_category
+    return label_star_of(spark, tables_dir).dim_category
 
 
 def dim_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).dim_country
+    return label_star_of(spark, tables_dir).dim_country
 
 
 def dim_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def fact_nutrition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- views and reports -------------------------------------------------------------
 
 def reporting_kpi_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.reporting_kpi(star_of(spark, tables_dir))
+    return views.reporting_kpi(build_star(silver_of(feed(spark, tables_dir)), number_products=False))
 
 
 def all_kpi_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +224,7 @@ def products_per_listed_country(spark: SparkSession, tables_dir: str) -> DataFra
 def quality_issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.profiling import quality_issue_counts as counts
 
-    return counts(star_of(spark, tables_dir).fact)
+    return counts(label_star_of(spark, tables_dir).fact)
 
 
 def approx_feed_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +236,7 @@ def approx_feed_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_distinct_brands_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.profiling import approx_distinct_brands_per_country as approx
 
-    star = star_of(spark, tables_dir)
+    star = label_star_of(spark, tables_dir)
     return approx(star.keyed_products, star.country_lookup, star.brand_lookup)
 
 
@@ -251,7 +257,7 @@ def check_unique_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_country_label(spark: SparkSession, tables_dir: str, label: str = "haïti") -> DataFrame:
     from larder.operators.quality import check_country_label as check
 
-    return check(star_of(spark, tables_dir).dim_country, label)
+    return check(label_star_of(spark, tables_dir).dim_country, label)
 
 
 def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +269,7 @@ def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.quality import check_volume as check
 
-    star = star_of(spark, tables_dir)
+    star = label_star_of(spark, tables_dir)
     return check(views.all_kpi(star), star.keyed_products)
 
 
