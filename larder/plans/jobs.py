@@ -176,6 +176,8 @@ def product_latest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the cleaning drops, with their reason (the load writes them beside
+    silver when asked with ``quarantine=True``)."""
     from larder.operators.profiling import rejected_rows
 
     return rejected_rows(feed(spark, tables_dir))
