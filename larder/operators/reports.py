@@ -202,3 +202,31 @@ def top_brands_by_year(kpi: DataFrame, n: int = 20) -> DataFrame:
     totals = kpi.groupBy("year", "brand_name").agg(F.sum("total_brand_products").cast("bigint").alias("total"))
     w = Window.partitionBy("year").orderBy(F.col("total").desc())
     return totals.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
+
+
+# Nutrients summarised per category, and the quantiles reported for each.
+QUANTILE_NUTRIENTS = ["energy_kcal_100g", "fat_100g", "sugars_100g", "salt_100g"]
+QUANTILES = [0.25, 0.5, 0.75]
+
+
+def category_nutrient_quantiles(kpi: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per category (NULL is its own group) and nutrient: products with a value and
+    approximate quartiles, as plausibility references for the bounds.
+
+    ``percentile_approx`` keeps a mergeable sketch per partition, so no category
+    is ever gathered whole; the rank error is at most 1/``accuracy`` of the rows.
+    """
+    pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in QUANTILE_NUTRIENTS)
+    long = kpi.selectExpr("category", f"stack({len(QUANTILE_NUTRIENTS)}, {pairs}) as (nutrient, value)")
+    stats = long.where(F.col("value").isNotNull()).groupBy("category", "nutrient").agg(
+        _count().alias("products"),
+        F.percentile_approx("value", QUANTILES, accuracy).alias("_q"),
+    )
+    return stats.select(
+        "category",
+        "nutrient",
+        "products",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("p75"),
+    )

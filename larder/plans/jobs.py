@@ -417,3 +417,7 @@ def stream_brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFra
     from larder.streaming.feed_stream import brand_product_counts
 
     return brand_product_counts(stream_latest_products(spark, tables_dir))
+
+
+def category_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_nutrient_quantiles(kpi_of(spark, tables_dir))

@@ -52,3 +52,31 @@ def test_brands_per_country_within_five_percent_and_exact_when_small(spark, data
             assert got[country] == value, country
         else:
             assert abs(got[country] - value) <= 0.05 * value, country
+
+
+def test_category_quartiles_within_rank_error(spark, data_root):
+    import bisect
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = jobs.category_nutrient_quantiles(spark, tables).collect()
+    sql = reference_sql("all_kpi_view").replace(
+        "SELECT * FROM all_kpi",
+        "SELECT category, 'sugars_100g' AS nutrient, list(CAST(sugars_100g AS DOUBLE) ORDER BY sugars_100g) AS v "
+        "FROM all_kpi WHERE sugars_100g IS NOT NULL GROUP BY category",
+    )
+    exact = {row[0]: row[2] for row in duck(tables).execute(sql).fetchall()}
+    checked = 0
+    for r in got:
+        if r["nutrient"] != "sugars_100g":
+            continue
+        values = exact[r["category"]]
+        assert r["products"] == len(values)
+        n = len(values)
+        for q, name in ((0.25, "p25"), (0.5, "median"), (0.75, "p75")):
+            # The answer must be a value whose rank is within 1/accuracy of q * n.
+            lo = bisect.bisect_left(values, r[name])
+            hi = bisect.bisect_right(values, r[name])
+            target = q * n
+            assert lo - 1 <= target <= hi + 1 + n / 10000, (r["category"], name)
+        checked += 1
+    assert checked == len(exact)
