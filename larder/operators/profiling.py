@@ -23,6 +23,7 @@ from larder.operators.cleaning import (
     SALT_PER_SODIUM,
     has_code,
 )
+from larder.operators.joins import sized
 from larder.operators.keys import fold_members
 from larder.schemas import NUTRIENTS, RAW_COLUMNS
 
@@ -61,11 +62,24 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning drops, with reject_reason 'no_code' or 'superseded'.
 
     Together with the kept rows (one per valid barcode) they are exactly the dump.
+    No barcode's rows are ranked in one task: the winner per barcode comes from
+    the group-limited top-1 window, every other row is compared with it, and the
+    surplus exact copies of a winner are counted (partial aggregation) and
+    re-emitted that many times.
     """
     no_code = raw.where(~F.coalesce(has_code("code"), F.lit(False))).withColumn("reject_reason", F.lit("no_code"))
-    superseded = (
-        _ranked_versions(raw).where("_version > 1").select(*RAW_COLUMNS).withColumn("reject_reason", F.lit("superseded"))
+    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    winners = product_latest_raw(raw).select("code", row.alias("_winner"))
+    joined = raw.where(has_code("code")).join(winners, "code")
+    same = row.eqNullSafe(F.col("_winner"))
+    losers = joined.where(~same).select(*RAW_COLUMNS)
+    copies = joined.where(same).groupBy("code").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    surplus = (
+        winners.join(copies, "code")
+        .select(F.explode(F.array_repeat(F.col("_winner"), (F.col("_copies") - 1).cast("int"))).alias("_row"))
+        .select("_row.*")
     )
+    superseded = losers.unionByName(surplus).withColumn("reject_reason", F.lit("superseded"))
     return no_code.select(*RAW_COLUMNS, "reject_reason").unionByName(superseded)
 
 
@@ -270,7 +284,9 @@ def products_per_listed_country(silver: DataFrame) -> DataFrame:
         "code",
         F.posexplode("_entries").alias("_pos", "spelling"),
     )
-    mapping = fold_members(exploded, "spelling")
+    # One row per distinct spelling; broadcast after a size check so the most
+    # common country is never a skewed shuffle key.
+    mapping = sized(fold_members(exploded, "spelling"))
     pairs = (
         exploded.join(mapping, "spelling")
         .groupBy("code", "member")
