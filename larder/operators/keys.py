@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import fold
-from larder.session import checkpoint_dir
+from larder.session import checkpoint_dir, materialize
 
 
 def distinct_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -51,13 +51,13 @@ def number_rows_grouped(
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full_order = ([F.col(group).asc()] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
     group_col = (F.col(group) if group else F.lit(None)).cast("string")
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(n, *full_order)
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_group", group_col)
-    ).checkpoint(eager=True)
+    )
     stats = ordered.groupBy("_part", "_group").agg(F.count(F.lit(1)).alias("size"), F.min("_pos").alias("first"))
     shift: list[Column] = []
     totals: dict = {}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import reports, views
 from larder.operators.cleaning import silver
 from larder.operators.star import Star, build_star
-from larder.session import checkpoint_dir
+from larder.session import checkpoint_dir, materialize
 from larder.sources.files import read_raw, read_table
 
 
@@ -23,8 +23,7 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_of(raw: DataFrame) -> DataFrame:
     """Silver, checkpointed once so every later step reads it instead of re-cleaning."""
-    checkpoint_dir(raw.sparkSession)
-    return silver(raw).checkpoint(eager=True)
+    return materialize(silver(raw))
 
 
 def star_of(spark: SparkSession, tables_dir: str) -> Star:
@@ -343,8 +342,7 @@ def datamart_reload_with_batch(spark: SparkSession, tables_dir: str, store: str
 
 def batch_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delta batch cleaned and deduplicated like the dump."""
-    checkpoint_dir(spark)
-    return silver(read_raw(spark, tables_dir, "product_batch")).checkpoint(eager=True)
+    return materialize(silver(read_raw(spark, tables_dir, "product_batch")))
 
 
 def _keyed_batch(spark: SparkSession, tables_dir: str):

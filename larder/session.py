@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "larder", master: str | None = None) -> SparkSession:
@@ -45,3 +46,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="larder-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    A reliable checkpoint computes the frame once to finish its action and
+    again to write the files; caching it for the duration makes the write read
+    the cached blocks instead of recomputing.  Once written, the files (not the
+    cache) back the frame, so losing an executor later loses nothing.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
