@@ -345,25 +345,25 @@ def batch_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(silver(read_raw(spark, tables_dir, "product_batch")))
 
 
-def _keyed_batch(spark: SparkSession, tables_dir: str):
-    from larder.operators.history import key_batch
+def _batch_applied(spark: SparkSession, tables_dir: str, mode: str) -> Star:
+    """Load the dump into a fresh store, apply the delta batch as a new committed
+    load (written to its own folder, step counts logged), and open the result."""
+    from larder.plans.datamart import apply_batch, load_datamart, open_star
 
-    star = star_of(spark, tables_dir)
-    return star, key_batch(batch_silver(spark, tables_dir), star.dim_brand, star.dim_category)
+    store = scratch_store(spark, "datamart")
+    load_datamart(feed(spark, tables_dir), store)
+    apply_batch(read_raw(spark, tables_dir, "product_batch"), store, mode)
+    return open_star(spark, store)
 
 
 def product_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from larder.operators.history import product_upsert as upsert
-
-    star, batch = _keyed_batch(spark, tables_dir)
-    return upsert(star.dim_product, batch)
+    """Type 1 update of the stored product dimension from the delta batch."""
+    return _batch_applied(spark, tables_dir, "type1").dim_product
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from larder.operators.history import product_history as history
-
-    star, batch = _keyed_batch(spark, tables_dir)
-    return history(star.dim_product, batch)
+    """Type 2 update of the stored product dimension from the delta batch."""
+    return _batch_applied(spark, tables_dir, "type2").dim_product
 
 
 def batch_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,12 +373,8 @@ def batch_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from larder.operators.history import fact_upsert as merge
-    from larder.operators.history import product_upsert as upsert
-
-    star, batch = _keyed_batch(spark, tables_dir)
-    products = upsert(star.dim_product, batch)
-    return merge(star.fact, products, batch.rows)
+    """The stored fact after merging the delta batch's snapshots."""
+    return _batch_applied(spark, tables_dir, "type1").fact
 
 
 # --- streams ------------------------------------------------------------------------------
