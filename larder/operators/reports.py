@@ -230,3 +230,25 @@ def category_nutrient_quantiles(kpi: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("p75"),
     )
+
+
+def brand_grade_mix_by_country(kpi: DataFrame) -> DataFrame:
+    """Per first country and brand, each lower-cased Nutri-Score grade's count and
+    exact share (half up, two places) of that brand's graded rows there.
+
+    Counts are aggregated before the shuffle; the per-brand totals are a second
+    aggregation over at most one row per grade, so a dominant brand in a large
+    country never gathers its raw rows in one task.
+    """
+    graded = kpi.where(F.col("country").isNotNull() & F.col("nutriscore_grade").isNotNull())
+    per_grade = graded.groupBy("country", "brand_name", F.lower("nutriscore_grade").alias("nutriscore_grade")).agg(
+        _count().alias("products")
+    )
+    totals = per_grade.groupBy("country", "brand_name").agg(F.sum("products").alias("_graded"))
+    return per_grade.join(totals, ["country", "brand_name"]).select(
+        "country",
+        "brand_name",
+        "nutriscore_grade",
+        "products",
+        round_half_up_ratio(F.col("products") * 100, F.col("_graded")).alias("share_pct"),
+    )

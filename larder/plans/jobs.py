@@ -415,3 +415,7 @@ def stream_brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def category_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_nutrient_quantiles(kpi_of(spark, tables_dir))
+
+
+def brand_grade_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.brand_grade_mix_by_country(kpi_of(spark, tables_dir))
