@@ -315,14 +315,14 @@ def build_datamart(spark: SparkSession, tables_dir: str, store: str | None = Non
 
 
 def build_datamart_capped(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The full reload with the reference's cap on raw rows before deduplication."""
-    from larder.plans.datamart import REFERENCE_ROW_CAP, load_datamart
+    """The full reload with the legacy cap of 500,000 raw rows before deduplication."""
+    from larder.plans.datamart import LEGACY_ROW_CAP, load_datamart
 
     return load_datamart(
         feed(spark, tables_dir),
         store or scratch_store(spark, "datamart"),
         run_log=read_table(spark, tables_dir, "run_log"),
-        cap=REFERENCE_ROW_CAP,
+        cap=LEGACY_ROW_CAP,
     )
 
 
