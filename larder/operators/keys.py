@@ -48,11 +48,14 @@ def number_rows_grouped(
     in the same places, even if executors are lost in between.
     """
     checkpoint_dir(df.sparkSession)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full_order = ([F.col(group).asc()] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
     group_col = (F.col(group) if group else F.lit(None)).cast("string")
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges into fewer partitions; merged ranges stay in order, so numbering
+    # by partition id and place remains correct.
+    ranged = df.repartitionByRange(num_partitions, *full_order) if num_partitions else df.repartitionByRange(*full_order)
     ordered = materialize(
-        df.repartitionByRange(n, *full_order)
+        ranged
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -92,3 +92,15 @@ def test_number_rows_is_dense_and_ordered_across_partitions(spark):
     numbered = number_rows(df, [F.col("k")], "n", num_partitions=9).collect()
     ordered = sorted(numbered, key=lambda r: r["k"])
     assert [r["n"] for r in ordered] == list(range(1, 5001))
+
+
+def test_number_rows_stays_dense_when_ranges_are_merged(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).cast("string").alias("k")).repartition(5)
+        numbered = number_rows(df, [F.col("k")], "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ordered = sorted(numbered, key=lambda r: r["k"])
+    assert [r["n"] for r in ordered] == list(range(1, 3001))
