@@ -11,5 +11,5 @@ SELECT CAST((SELECT coalesce(max(log_id), 0) FROM run_log) + i AS BIGINT) AS log
        'nutrition_mart_load' AS job_name, step_name,
        CAST(n_in AS BIGINT) AS input_count, CAST(n_out AS BIGINT) AS output_count,
        CAST(n_in - n_out AS BIGINT) AS rejected_count,
-       TIMESTAMP '2026-07-01 00:00:00' AS timestamp
+       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS timestamp
 FROM step_counts
