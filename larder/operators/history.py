@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import fold
 from larder.operators.joins import broadcast_if_small
 from larder.operators.keys import number_rows_counted
-from larder.operators.star import DEFAULT_RUN_DATE, fact_rows
+from larder.operators.star import DEFAULT_RUN_DATE, fact_rows, lookup_product_key
 from larder.schemas import FACT_SCHEMA
 
 # Product attributes a batch can change.
@@ -174,8 +174,6 @@ def fact_upsert(fact: DataFrame, dim_product: DataFrame, batch_rows: DataFrame)
     """Replace the facts of batch barcodes with snapshots of their batch rows and
     add facts for new barcodes; other facts stay.  ``dim_product`` is the
     dimension after the batch was applied, so every batch barcode has a key."""
-    keys = dim_product.where("is_current").select("product_sk", "code")
-    keyed = batch_rows.join(keys, "code")
-    fresh = fact_rows(keyed)
+    fresh = fact_rows(lookup_product_key(batch_rows, dim_product))
     kept = fact.join(fresh.select("product_sk"), "product_sk", "left_anti")
     return kept.unionByName(fresh).select(*FACT_SCHEMA.fieldNames())

@@ -12,7 +12,7 @@ from larder.functions.dates import day_from_epoch, day_key, iso_week_label
 from larder.functions.numbers import to_money
 from larder.functions.text import first_list_entry
 from larder.operators.cleaning import completeness_score, quality_issues
-from larder.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, sized
+from larder.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from larder.operators.keys import number_rows_counted, number_rows_grouped
 from larder.functions.text import fold
 from larder.schemas import NUTRIENTS
