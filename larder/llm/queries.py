@@ -34,9 +34,12 @@ def joined_spans(spans: Column) -> Column:
 def span_digest(found: DataFrame, column: str, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of the basic kinds, the hash of their spans, and all spans as text."""
     spans = F.col(column)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = joined_spans(F.filter(spans, lambda s: s["kind"].isin(*kinds)))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined_spans(spans).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(base, 256).alias("base_sha256"), joined_spans(spans).alias("spans"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
