@@ -11,6 +11,7 @@ The session must name a shared ``spark.checkpoint.dir`` when run on a cluster.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from larder.operators import reports, views
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", help="folder of Parquet tables (product_feed, product_batch)")
         p.add_argument("--quote", default=None, help="quote character of the dump ('' for none)")
         p.add_argument("--store", required=True, help="datamart folder")
-    sub.choices["load"].add_argument("--cap", type=int, default=None, help="keep at most this many raw rows")
+        p.add_argument("--run-date", type=dt.date.fromisoformat, default=None, help="date of the run (default: today, UTC)")
     sub.choices["load"].add_argument("--quarantine", action="store_true", help="write rejected rows beside silver")
     sub.choices["apply-batch"].add_argument("--mode", choices=["type1", "type2"], default="type1")
     rep = sub.add_parser("report")
@@ -64,11 +65,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(f"larder-{args.command}")
+    if args.command != "report":
+        now = dt.datetime.now(dt.timezone.utc)
+        when = {"run_date": args.run_date or now.date(), "run_time": now}
     if args.command == "load":
-        log = load_datamart(_source(spark, args, "product_feed"), args.store, cap=args.cap, quarantine=args.quarantine)
+        log = load_datamart(_source(spark, args, "product_feed"), args.store, quarantine=args.quarantine, **when)
         log.show(truncate=False)
     elif args.command == "apply-batch":
-        apply_batch(_source(spark, args, "product_batch"), args.store, args.mode).show(truncate=False)
+        apply_batch(_source(spark, args, "product_batch"), args.store, args.mode, **when).show(truncate=False)
     else:
         result = VIEW_REPORTS[args.name](views.all_kpi(open_star(spark, args.store)))
         if args.out:

@@ -117,23 +117,9 @@ def latest_per_code(df: DataFrame, order: list[Column] | None = None) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def row_cap(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """Keep the first ``n`` rows in ``order`` (a total order), numbered across the cluster."""
-    from larder.operators.keys import number_rows
-
-    return number_rows(df, order, "_row").where(F.col("_row") <= n).drop("_row")
-
-
-def silver(raw: DataFrame, cap: int | None = None) -> DataFrame:
-    """Clean a raw dump into one current row per barcode (17 typed columns).
-
-    With ``cap``, only the first ``cap`` rows with a barcode survive before
-    deduplication, ordered by barcode and then by the version order.
-    """
-    rows = clean_rows(raw)
-    if cap is not None:
-        rows = row_cap(rows, cap, [F.col("code").asc()] + version_order())
-    return latest_per_code(rows).select(*SILVER_COLUMNS)
+def silver(raw: DataFrame) -> DataFrame:
+    """Clean a raw dump into one current row per barcode (17 typed columns)."""
+    return latest_per_code(clean_rows(raw)).select(*SILVER_COLUMNS)
 
 
 def completeness_score(

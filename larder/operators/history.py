@@ -96,13 +96,14 @@ def _new_product_rows(rows: DataFrame, first_key: int, run_date: dt.date) -> Dat
 
 
 def product_upsert(dim_product: DataFrame, batch: KeyedBatch, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Type 1: batch attributes overwrite stored ones (keys and dates kept); new
-    barcodes get keys above the stored maximum; absent barcodes are unchanged."""
+    """Type 1: batch attributes overwrite the stored current ones (keys and dates kept); new
+    barcodes get keys above the stored maximum; absent barcodes and closed versions
+    are unchanged."""
     incoming = batch.rows.select("code", *[F.col(c).alias(f"_new_{c}") for c in PRODUCT_ATTRIBUTES]).withColumn(
         "_in_batch", F.lit(True)
     )
     merged = dim_product.join(incoming, "code", "left")
-    hit = F.coalesce(F.col("_in_batch"), F.lit(False))
+    hit = F.coalesce(F.col("_in_batch") & F.col("is_current"), F.lit(False))
     updated = merged.select(
         "product_sk",
         "code",

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be shipped to every executor.  Dimension
-# members and per-key totals are one row per label; past this bound the join
-# stays a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Memory that a lookup may take on every executor.  Lookups hold one label and a
+# few numbers per row; a label of 255 characters takes about 1 KB at most, which
+# gives the rows that surely fit.  Past them the hint is left out: Spark measures
+# the bytes and otherwise shuffles, splitting skewed keys.
+BROADCAST_BYTES = 64 << 20
+LONGEST_ROW_BYTES = 1_100
+BROADCAST_ROW_LIMIT = BROADCAST_BYTES // LONGEST_ROW_BYTES
 
 
 def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import reports, views
 from larder.operators.cleaning import silver
 from larder.operators.star import Star, build_star
-from larder.session import checkpoint_dir, materialize
+from larder.session import checkpoint_dir
 from larder.sources.files import read_raw, read_table
+from larder.sources.sinks import replace_table
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,8 +23,8 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_of(raw: DataFrame) -> DataFrame:
-    """Silver, checkpointed once so every later step reads it instead of re-cleaning."""
-    return materialize(silver(raw))
+    """Silver as a stored table: later steps read only the columns they need instead of re-cleaning."""
+    return replaced(silver(raw), "silver")
 
 
 def star_of(spark: SparkSession, tables_dir: str) -> Star:
@@ -40,6 +41,13 @@ def kpi_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.all_kpi(build_star(silver_of(feed(spark, tables_dir)), number_products=False))
 
 
+def replaced(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the table ``name`` of a fresh store and read back."""
+    path = f"{scratch_store(df.sparkSession, 'datamart')}/{name}"
+    replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # --- silver and the star -------------------------------------------------------
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,27 +55,27 @@ def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_time_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_star_of(spark, tables_dir).dim_time
+    return replaced(label_star_of(spark, tables_dir).dim_time, "dim_time")
 
 
 def dim_brand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_star_of(spark, tables_dir).dim_brand
+    return replaced(label_star_of(spark, tables_dir).dim_brand, "dim_brand")
 
 
 def dim_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_star_of(spark, tables_dir).dim_category
+    return replaced(label_star_of(spark, tables_dir).dim_category, "dim_category")
 
 
 def dim_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_star_of(spark, tables_dir).dim_country
+    return replaced(label_star_of(spark, tables_dir).dim_country, "dim_country")
 
 
 def dim_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).dim_product
+    return replaced(star_of(spark, tables_dir).dim_product, "dim_product")
 
 
 def fact_nutrition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_of(spark, tables_dir).fact
+    return replaced(star_of(spark, tables_dir).fact, "fact_nutrition_snapshot")
 
 
 # --- views and reports -------------------------------------------------------------
@@ -179,7 +187,7 @@ def rejected_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver when asked with ``quarantine=True``)."""
     from larder.operators.profiling import rejected_rows
 
-    return rejected_rows(feed(spark, tables_dir))
+    return replaced(rejected_rows(feed(spark, tables_dir)), "rejected_rows")
 
 
 def product_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,18 +322,6 @@ def build_datamart(spark: SparkSession, tables_dir: str, store: str | None = Non
     )
 
 
-def build_datamart_capped(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The full reload with the legacy cap of 500,000 raw rows before deduplication."""
-    from larder.plans.datamart import LEGACY_ROW_CAP, load_datamart
-
-    return load_datamart(
-        feed(spark, tables_dir),
-        store or scratch_store(spark, "datamart"),
-        run_log=read_table(spark, tables_dir, "run_log"),
-        cap=LEGACY_ROW_CAP,
-    )
-
-
 def datamart_reload_with_batch(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Full reload over the stored dump and its delta together, latest version winning."""
     from larder.plans.datamart import load_datamart
@@ -342,7 +338,7 @@ def datamart_reload_with_batch(spark: SparkSession, tables_dir: str, store: str
 
 def batch_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delta batch cleaned and deduplicated like the dump."""
-    return materialize(silver(read_raw(spark, tables_dir, "product_batch")))
+    return replaced(silver(read_raw(spark, tables_dir, "product_batch")), "batch_silver")
 
 
 def _batch_applied(spark: SparkSession, tables_dir: str, mode: str) -> Star:

@@ -27,13 +27,15 @@ from larder.schemas import RAW_SCHEMA, SILVER_COLUMNS
 DUMP_FILES = "product_{feed,batch}.parquet"
 
 
-def dump_stream(spark: SparkSession, folder: str, pattern: str = DUMP_FILES, files_per_batch: int = 1) -> DataFrame:
-    """Raw dump rows as a stream of the Parquet files in ``folder`` matching ``pattern``."""
+def dump_stream(spark: SparkSession, folder: str, pattern: str = DUMP_FILES, files_per_batch: int = 1_000) -> DataFrame:
+    """Raw dump rows as a stream of the tables in ``folder`` matching ``pattern``.
+
+    A table is one Parquet file or a folder of part files.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{pattern}")
     )
 
 
