@@ -15,7 +15,9 @@ import datetime as dt
 import sys
 
 from larder.operators import reports, views
-from larder.plans.datamart import apply_batch, load_datamart, open_star
+from larder.operators.quality import acceptance_checks
+from larder.operators.runlog import validity_report
+from larder.plans.datamart import apply_batch, load_datamart, open_silver, open_star, stored_log
 from larder.session import build_session
 from larder.sources.files import read_raw, read_tsv_dump
 
@@ -37,6 +39,19 @@ VIEW_REPORTS = {
     "category_nutrient_quantiles": reports.category_nutrient_quantiles,
 }
 
+# Reports on the store itself: its run log, and all quality checks of its latest load.
+STORE_REPORTS = ("acceptance_checks", "validity_report")
+
+
+def _report(spark, name: str, store: str):
+    if name == "validity_report":
+        return validity_report(stored_log(spark, store))
+    star = open_star(spark, store)
+    kpi = views.all_kpi(star)
+    if name == "acceptance_checks":
+        return acceptance_checks(star, kpi, open_silver(spark, store), stored_log(spark, store))
+    return VIEW_REPORTS[name](kpi)
+
 
 def _source(spark, args, table: str):
     if args.dump:
@@ -59,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["load"].add_argument("--quarantine", action="store_true", help="write rejected rows beside silver")
     sub.choices["apply-batch"].add_argument("--mode", choices=["type1", "type2"], default="type1")
     rep = sub.add_parser("report")
-    rep.add_argument("name", choices=sorted(VIEW_REPORTS))
+    rep.add_argument("name", choices=sorted([*VIEW_REPORTS, *STORE_REPORTS]))
     rep.add_argument("--store", required=True)
     rep.add_argument("--out", help="write the report as Parquet here instead of printing it")
     args = parser.parse_args(argv)
@@ -74,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "apply-batch":
         apply_batch(_source(spark, args, "product_batch"), args.store, args.mode, **when).show(truncate=False)
     else:
-        result = VIEW_REPORTS[args.name](views.all_kpi(open_star(spark, args.store)))
+        result = _report(spark, args.name, args.store)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -42,7 +42,7 @@ def number_rows_grouped(
     sorted within partitions; a row's place inside its partition comes from
     ``monotonically_increasing_id``.  Per-partition sizes (one row per partition
     and group, so bounded by the partition count, not by the data) are gathered
-    to turn places into numbers with a literal lookup.  Range bounds are
+    to turn places into numbers by joining a small table.  Range bounds are
     sampled, so the partitioned frame is checkpointed to the shared checkpoint
     folder first: the sizing pass and the numbering pass then see the same rows
     in the same places, even if executors are lost in between.
@@ -62,20 +62,17 @@ def number_rows_grouped(
         .withColumn("_group", group_col)
     )
     stats = ordered.groupBy("_part", "_group").agg(F.count(F.lit(1)).alias("size"), F.min("_pos").alias("first"))
-    shift: list[Column] = []
+    shifts: list[tuple] = []
     totals: dict = {}
     for row in sorted(stats.collect(), key=lambda r: r["_part"]):
         before = totals.get(row["_group"], 0)
-        key = F.struct(F.lit(row["_part"]).cast("int").alias("_part"), F.lit(row["_group"]).cast("string").alias("_group"))
-        shift += [key, F.lit(before - row["first"] + 1 + offset).cast("bigint")]
+        shifts.append((row["_part"], row["_group"], before - row["first"] + 1 + offset))
         totals[row["_group"]] = before + row["size"]
-    if not shift:
-        return ordered.withColumn(name, F.lit(None).cast("bigint")).drop("_part", "_pos", "_group"), {}
-    place = F.struct(F.col("_part").cast("int").alias("_part"), F.col("_group").alias("_group"))
-    numbered = ordered.withColumn(
-        name, (F.col("_pos") + F.element_at(F.create_map(*shift), place)).cast("bigint")
-    )
-    return numbered.drop("_part", "_pos", "_group"), totals
+    # One short row per partition and group, so it always fits a broadcast.
+    ranges = F.broadcast(df.sparkSession.createDataFrame(shifts, "_range int, _of string, _shift bigint"))
+    same_range = (F.col("_part") == F.col("_range")) & F.col("_group").eqNullSafe(F.col("_of"))
+    numbered = ordered.join(ranges, same_range).withColumn(name, F.col("_pos") + F.col("_shift"))
+    return numbered.drop("_part", "_pos", "_group", "_range", "_of", "_shift"), totals
 
 
 def number_rows_counted(

@@ -33,6 +33,9 @@ RAW_NUTRIENTS = [
     "fiber_100g", "proteins_100g", "salt_100g", "sodium_100g",
 ]
 
+# Exact copies of a row that one task writes out again at a time.
+COPIES_PER_CHUNK = 10_000
+
 
 def _count() -> Column:
     return F.count(F.lit(1))
@@ -73,11 +76,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     joined = raw.where(has_code("code")).join(winners, "code")
     same = row.eqNullSafe(F.col("_winner"))
     losers = joined.where(~same).select(*RAW_COLUMNS)
-    copies = joined.where(same).groupBy("code").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    copies = joined.where(same).groupBy("code").agg((_count() - 1).alias("_surplus")).where("_surplus > 0")
+    # Chunks of one barcode's copies go to different tasks, and no array holds more than a chunk of numbers.
+    last_chunk = F.floor((F.col("_surplus") - 1) / COPIES_PER_CHUNK)
+    chunk_size = F.least(F.lit(COPIES_PER_CHUNK), F.col("_surplus") - F.col("_chunk") * COPIES_PER_CHUNK)
     surplus = (
         winners.join(copies, "code")
-        .select(F.explode(F.array_repeat(F.col("_winner"), (F.col("_copies") - 1).cast("int"))).alias("_row"))
-        .select("_row.*")
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+        .repartition("code", "_chunk")
+        .select("_winner", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_size)))
+        .select("_winner.*")
     )
     superseded = losers.unionByName(surplus).withColumn("reject_reason", F.lit("superseded"))
     return no_code.select(*RAW_COLUMNS, "reject_reason").unionByName(superseded)
@@ -101,8 +109,8 @@ def product_version_stats(raw: DataFrame) -> DataFrame:
 
 
 def _measures(df: DataFrame, names: list[str], key: str = "measure") -> DataFrame:
-    """Turn a one-row frame of bigint counters into (measure, value) rows."""
-    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    """Turn a one-row frame of bigint counters into (measure, value) rows; sums over no rows are 0."""
+    pairs = ", ".join(f"'{n}', coalesce(`{n}`, 0L)" for n in names)
     return df.selectExpr(f"stack({len(names)}, {pairs}) as ({key}, value)")
 
 

@@ -71,32 +71,45 @@ def check_score_range(kpi: DataFrame) -> DataFrame:
     return stats.withColumn("passed", F.coalesce(inside, F.col("min_score").isNull()))
 
 
+def _viewable(silver: DataFrame) -> DataFrame:
+    """Silver rows that the views should show: those with a brand and an edit time."""
+    return silver.where(F.col("last_modified_t").isNotNull() & F.col("brand_name").isNotNull() & (F.col("brand_name") != ""))
+
+
 def check_volume(kpi: DataFrame, silver: DataFrame) -> DataFrame:
     """View rows against silver rows with a brand and an edit time."""
-    expected = silver.where(
-        F.col("last_modified_t").isNotNull() & F.col("brand_name").isNotNull() & (F.col("brand_name") != "")
-    ).select(F.lit(1).cast("bigint").alias("expected_rows"))
+    expected = _viewable(silver).select(F.lit(1).cast("bigint").alias("expected_rows"))
     view = kpi.select(F.lit(1).cast("bigint").alias("view_rows"))
     counts = _one_row(view, expected)
     return counts.select("view_rows", "expected_rows", (F.col("view_rows") == F.col("expected_rows")).alias("passed"))
 
 
+def _graded_a() -> Column:
+    return F.lower("nutriscore_grade") == "a"
+
+
+def _flag_missing() -> Column:
+    return ~F.coalesce(F.col("is_healthy_score") == 1, F.lit(False))
+
+
 def check_healthy_flag(kpi: DataFrame) -> DataFrame:
     """Every row graded a (any case) must carry healthy flag 1."""
-    graded_a = kpi.where(F.lower("nutriscore_grade") == "a")
-    stats = graded_a.agg(
-        _count().alias("checked"),
-        F.count_if(~F.coalesce(F.col("is_healthy_score") == 1, F.lit(False))).alias("violations"),
-    )
+    stats = kpi.where(_graded_a()).agg(_count().alias("checked"), F.count_if(_flag_missing()).alias("violations"))
     return stats.withColumn("passed", F.col("violations") == 0)
 
 
+def _has_sodium() -> Column:
+    return F.col("sodium_100g") > 0
+
+
+def _salt_off(tolerance: str) -> Column:
+    gap = F.abs(F.col("salt_100g") - F.col("sodium_100g") * F.lit(2.5).cast("decimal(2,1)"))
+    return F.col("salt_100g").isNull() | (gap > F.lit(tolerance).cast("decimal(4,2)"))
+
+
 def check_salt_ratio(kpi: DataFrame, tolerance: str = SALT_RATIO_TOLERANCE) -> DataFrame:
     """Salt within ``tolerance`` of 2.5 x sodium wherever sodium > 0, exact on two-place values."""
-    positive = kpi.where(F.col("sodium_100g") > 0)
-    gap = F.abs(F.col("salt_100g") - F.col("sodium_100g") * F.lit(2.5).cast("decimal(2,1)"))
-    bad = F.col("salt_100g").isNull() | (gap > F.lit(tolerance).cast("decimal(4,2)"))
-    stats = positive.agg(_count().alias("checked"), F.count_if(bad).alias("violations"))
+    stats = kpi.where(_has_sodium()).agg(_count().alias("checked"), F.count_if(_salt_off(tolerance)).alias("violations"))
     return stats.withColumn("passed", F.col("violations") == 0)
 
 
@@ -111,7 +124,10 @@ def check_steps_logged(log: DataFrame, steps: list[str] = LOAD_STEPS) -> DataFra
 
 def acceptance_checks(star: Star, kpi: DataFrame, silver: DataFrame, log: DataFrame,
                       country_label: str = DEFAULT_COUNTRY_LABEL) -> DataFrame:
-    """Run every check and report (check_name, passed, violations), one row each."""
+    """Run every check and report (check_name, passed, violations), one row each.
+
+    The four checks of the view share one pass over it.
+    """
     def row(name: str, df: DataFrame, passed: Column, violations: Column) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"), passed.alias("passed"),
                          violations.cast("bigint").alias("violations"))
@@ -122,15 +138,29 @@ def acceptance_checks(star: Star, kpi: DataFrame, silver: DataFrame, log: DataFr
         _count().alias("n"), F.count_if(F.col("country_code") == F.lower("country_code")).alias("lower")
     )
     steps = check_steps_logged(log).agg(F.count_if(~F.col("logged")).alias("missing"))
-    null = F.lit(None)
+    null = F.lit(None).cast("bigint")
+    view = kpi.agg(
+        F.min("completeness_score").alias("low"),
+        F.max("completeness_score").alias("high"),
+        _count().alias("rows"),
+        F.count_if(_graded_a() & _flag_missing()).alias("unflagged"),
+        F.count_if(_has_sodium() & _salt_off(SALT_RATIO_TOLERANCE)).alias("salt_off"),
+    ).withColumn("expected", _viewable(silver).agg(_count()).scalar())
+    of_view = {
+        "check_score_range": (F.coalesce((F.col("low") >= 0) & (F.col("high") <= 1), F.col("low").isNull()), null),
+        "check_volume": (F.col("rows") == F.col("expected"), null),
+        "check_healthy_flag": (F.col("unflagged") == 0, F.col("unflagged")),
+        "check_salt_ratio": (F.col("salt_off") == 0, F.col("salt_off")),
+    }
+    results = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), passed.alias("passed"), violations.alias("violations"))
+        for name, (passed, violations) in of_view.items()
+    ])
     parts = [
         row("check_orphans", orphans, F.col("passed"), F.col("missing_product") + F.col("missing_time")),
         row("check_unique_barcodes", unique, F.col("n") == 0, F.col("n")),
         row("check_country_label", label, (F.col("n") == 1) & (F.col("lower") == 1), null),
-        row("check_score_range", check_score_range(kpi), F.col("passed"), null),
-        row("check_volume", check_volume(kpi, silver), F.col("passed"), null),
-        row("check_healthy_flag", check_healthy_flag(kpi), F.col("passed"), F.col("violations")),
-        row("check_salt_ratio", check_salt_ratio(kpi), F.col("passed"), F.col("violations")),
+        view.select(F.inline(results)),
         row("check_steps_logged", steps, F.col("missing") == 0, F.col("missing")),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -68,6 +68,11 @@ def reporting_kpi(star: Star) -> DataFrame:
     return _reporting_base(star).select(*REPORTING_COLUMNS)
 
 
+def scored_products(star: Star) -> DataFrame:
+    """The reporting view with the healthy flag: for reports that need no category, country or group sizes."""
+    return _reporting_base(star).select(*REPORTING_COLUMNS, healthy_flag().alias("is_healthy_score"))
+
+
 def all_kpi(star: Star) -> DataFrame:
     """The dashboard's 24-column view: reporting rows plus month, category, first
     country, sodium, healthy flag, and brand and category sizes over the view."""
@@ -120,14 +125,13 @@ def with_group_sizes(rows: DataFrame, brand_bound: int | None = None, category_b
     view rows are not shuffled for them.  Without bounds the adaptive planner
     decides from the measured sizes.
     """
+    # Keys that are never NULL let Spark drop a size table whose column nobody reads.
+    category_key = ["_category", "_uncategorised"]
+    rows = rows.withColumns({"_category": F.coalesce("category", F.lit("")), "_uncategorised": F.col("category").isNull()})
     brand_sizes = rows.groupBy("brand_name").agg(F.count(F.lit(1)).alias("total_brand_products"))
-    category_sizes = rows.groupBy(F.col("category").alias("_size_category")).agg(
-        F.count(F.lit(1)).alias("total_category_products")
-    )
+    category_sizes = rows.groupBy(*category_key).agg(F.count(F.lit(1)).alias("total_category_products"))
     if brand_bound is not None:
         brand_sizes = broadcast_if_small(brand_sizes, brand_bound)
     if category_bound is not None:
         category_sizes = broadcast_if_small(category_sizes, category_bound)
-    return rows.join(brand_sizes, "brand_name", "left").join(
-        category_sizes, rows["category"].eqNullSafe(category_sizes["_size_category"]), "left"
-    )
+    return rows.join(brand_sizes, "brand_name", "left").join(category_sizes, category_key, "left").drop(*category_key)

@@ -41,6 +41,11 @@ def kpi_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.all_kpi(build_star(silver_of(feed(spark, tables_dir)), number_products=False))
 
 
+def scored_products_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slimmer view for reports that need no category, country or group sizes."""
+    return views.scored_products(label_star_of(spark, tables_dir))
+
+
 def replaced(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as the table ``name`` of a fresh store and read back."""
     path = f"{scratch_store(df.sparkSession, 'datamart')}/{name}"
@@ -89,7 +94,7 @@ def all_kpi_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_brands_ab_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_brands_ab_share(kpi_of(spark, tables_dir))
+    return reports.top_brands_ab_share(scored_products_of(spark, tables_dir))
 
 
 def grade_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,15 +106,15 @@ def sugar_by_country_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def completeness_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.completeness_by_brand(kpi_of(spark, tables_dir))
+    return reports.completeness_by_brand(scored_products_of(spark, tables_dir))
 
 
 def completeness_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.completeness_by_week(kpi_of(spark, tables_dir))
+    return reports.completeness_by_week(scored_products_of(spark, tables_dir))
 
 
 def nutrition_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.nutrition_anomalies(kpi_of(spark, tables_dir))
+    return reports.nutrition_anomalies(scored_products_of(spark, tables_dir))
 
 
 def anomalies_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,11 +122,11 @@ def anomalies_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brand_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.brand_scorecard(kpi_of(spark, tables_dir))
+    return reports.brand_scorecard(scored_products_of(spark, tables_dir))
 
 
 def weekly_grade_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekly_grade_trend(kpi_of(spark, tables_dir))
+    return reports.weekly_grade_trend(scored_products_of(spark, tables_dir))
 
 
 # --- dashboard -------------------------------------------------------------------

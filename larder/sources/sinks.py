@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -10,14 +12,13 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def truncate_reload(df: DataFrame, path: str, schema_columns: list[str] | None = None) -> None:
-    """Replace the rows and keep the declared columns.
+def truncate_reload(df: DataFrame, path: str, schema: StructType) -> None:
+    """Replace the rows and keep the declared columns, in their order and with their types.
 
-    For files the declared definition is the column list, so rows are written in
-    that order; for catalog tables use ``insertInto(name, overwrite=True)``.
+    A value that doesn't fit its declared type fails the write.  For catalog
+    tables use ``insertInto(name, overwrite=True)``.
     """
-    cols = schema_columns or df.columns
-    df.select(*cols).write.mode("overwrite").parquet(path)
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("overwrite").parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -17,3 +17,10 @@ def test_load_apply_and_report(spark, data_root):
     assert main(["report", "top_brands_ab_share", "--store", store, "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert 0 < len(rows) <= 10
+    checks = os.path.join(work, "checks")
+    assert main(["report", "acceptance_checks", "--store", store, "--out", checks]) == 0
+    passed = {r["check_name"]: r["passed"] for r in spark.read.parquet(checks).collect()}
+    assert len(passed) == 8 and passed["check_orphans"] and passed["check_volume"] and passed["check_steps_logged"]
+    validity = os.path.join(work, "validity")
+    assert main(["report", "validity_report", "--store", store, "--out", validity]) == 0
+    assert spark.read.parquet(validity).count() == 9  # seven steps of the load, two of the batch

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
-from larder.operators.profiling import product_latest_raw, product_version_stats, rejected_rows
+from larder.operators import profiling
+from larder.operators.profiling import feed_quality_profile, product_latest_raw, product_version_stats, rejected_rows
 from tests.rows import product, raw
 
 
@@ -29,3 +30,14 @@ def test_version_stats_count_repeats_and_missing_times(spark):
     assert (got["versions"], got["distinct_versions"], got["first_edit"], got["last_edit"], got["null_edit_rows"]) == (
         4, 3, 300, 300, 2
     )
+
+
+def test_surplus_copies_are_written_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "COPIES_PER_CHUNK", 10)
+    rejected = rejected_rows(raw(spark, [product("1", 300)] * 41 + [product("2", 5)] * 11))
+    assert Counter(r["code"] for r in rejected.collect()) == {"1": 40, "2": 10}
+
+
+def test_profile_of_an_empty_dump_is_all_zero(spark):
+    got = feed_quality_profile(raw(spark, [])).collect()
+    assert len(got) == 12 and {r["value"] for r in got} == {0}

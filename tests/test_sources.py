@@ -40,10 +40,10 @@ def test_sinks_replace_truncate_and_append(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], DIM_BRAND_SCHEMA)
     replace_table(first, path)
     assert spark.read.parquet(path).count() == 2
-    reordered = spark.createDataFrame([("c", 3)], "brand_name string, brand_sk bigint")
-    truncate_reload(reordered, path, DIM_BRAND_SCHEMA.fieldNames())
+    reordered = spark.createDataFrame([("c", 3)], "brand_name string, brand_sk int")
+    truncate_reload(reordered, path, DIM_BRAND_SCHEMA)
     back = spark.read.parquet(path)
-    assert back.columns == ["brand_sk", "brand_name"] and back.count() == 1
+    assert back.dtypes == [("brand_sk", "bigint"), ("brand_name", "string")] and back.count() == 1
     append_rows(conform(reordered, DIM_BRAND_SCHEMA), path)
     assert spark.read.parquet(path).count() == 2
 
