@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction.
+# A decimal number: optional sign, digits with an optional fraction, optional exponent ('1e-05').
 # Junk such as 'abc', '1,5', '< 0.5', 'NaN' or '' does not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed whole number.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 

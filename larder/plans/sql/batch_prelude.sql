@@ -20,14 +20,14 @@ batch_parsed AS (
     SELECT *,
            CASE WHEN regexp_full_match(t_txt, '[+-]?[0-9]+') THEN TRY_CAST(t_txt AS BIGINT) END AS t_num,
            CASE WHEN regexp_full_match(nova_txt, '[+-]?[0-9]+') THEN TRY_CAST(nova_txt AS INTEGER) END AS nova_num,
-           CASE WHEN regexp_full_match(energy_kcal_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(energy_kcal_100g_txt AS DOUBLE) END AS energy_kcal_100g_num,
-           CASE WHEN regexp_full_match(fat_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(fat_100g_txt AS DOUBLE) END AS fat_100g_num,
-           CASE WHEN regexp_full_match(saturated_fat_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(saturated_fat_100g_txt AS DOUBLE) END AS saturated_fat_100g_num,
-           CASE WHEN regexp_full_match(sugars_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(sugars_100g_txt AS DOUBLE) END AS sugars_100g_num,
-           CASE WHEN regexp_full_match(fiber_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(fiber_100g_txt AS DOUBLE) END AS fiber_100g_num,
-           CASE WHEN regexp_full_match(proteins_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(proteins_100g_txt AS DOUBLE) END AS proteins_100g_num,
-           CASE WHEN regexp_full_match(salt_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(salt_100g_txt AS DOUBLE) END AS salt_100g_num,
-           CASE WHEN regexp_full_match(sodium_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(sodium_100g_txt AS DOUBLE) END AS sodium_100g_num
+           CASE WHEN regexp_full_match(energy_kcal_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(energy_kcal_100g_txt AS DOUBLE) END AS energy_kcal_100g_num,
+           CASE WHEN regexp_full_match(fat_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(fat_100g_txt AS DOUBLE) END AS fat_100g_num,
+           CASE WHEN regexp_full_match(saturated_fat_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(saturated_fat_100g_txt AS DOUBLE) END AS saturated_fat_100g_num,
+           CASE WHEN regexp_full_match(sugars_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(sugars_100g_txt AS DOUBLE) END AS sugars_100g_num,
+           CASE WHEN regexp_full_match(fiber_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(fiber_100g_txt AS DOUBLE) END AS fiber_100g_num,
+           CASE WHEN regexp_full_match(proteins_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(proteins_100g_txt AS DOUBLE) END AS proteins_100g_num,
+           CASE WHEN regexp_full_match(salt_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(salt_100g_txt AS DOUBLE) END AS salt_100g_num,
+           CASE WHEN regexp_full_match(sodium_100g_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(sodium_100g_txt AS DOUBLE) END AS sodium_100g_num
     FROM batch_text
 ),
 batch_cleaned AS (

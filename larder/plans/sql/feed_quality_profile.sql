@@ -1,11 +1,11 @@
 -- standalone
 WITH parsed AS (
     SELECT code, CASE WHEN regexp_full_match(trim(last_modified_t, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(last_modified_t, ' ') AS BIGINT) END AS t,
-           CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END AS energy,
-           CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END AS fat,
-           CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END AS salt,
-           CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END AS sodium,
-           CASE WHEN energy_kcal_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN fat_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN saturated_fat_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(saturated_fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(saturated_fat_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN sugars_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(sugars_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(sugars_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN fiber_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(fiber_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(fiber_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN proteins_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(proteins_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(proteins_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN salt_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN sodium_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END AS junk
+           CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END AS energy,
+           CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END AS fat,
+           CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END AS salt,
+           CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END AS sodium,
+           CASE WHEN energy_kcal_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN fat_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN saturated_fat_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(saturated_fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(saturated_fat_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN sugars_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(sugars_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sugars_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN fiber_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(fiber_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(fiber_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN proteins_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(proteins_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(proteins_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN salt_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END + CASE WHEN sodium_100g IS NOT NULL AND CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END IS NULL THEN 1 ELSE 0 END AS junk
     FROM product_feed
 ),
 distinct_rows AS (

@@ -1,14 +1,14 @@
 -- standalone
 WITH v AS (
     SELECT
-        CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END AS energy_kcal_100g,
-        CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END AS fat_100g,
-        CASE WHEN regexp_full_match(trim(saturated_fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(saturated_fat_100g, ' ') AS DOUBLE) END AS saturated_fat_100g,
-        CASE WHEN regexp_full_match(trim(sugars_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(sugars_100g, ' ') AS DOUBLE) END AS sugars_100g,
-        CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END AS salt_100g,
-        CASE WHEN regexp_full_match(trim(proteins_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(proteins_100g, ' ') AS DOUBLE) END AS proteins_100g,
-        CASE WHEN regexp_full_match(trim(fiber_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(fiber_100g, ' ') AS DOUBLE) END AS fiber_100g,
-        CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END AS sodium_100g
+        CASE WHEN regexp_full_match(trim(energy_kcal_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(energy_kcal_100g, ' ') AS DOUBLE) END AS energy_kcal_100g,
+        CASE WHEN regexp_full_match(trim(fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(fat_100g, ' ') AS DOUBLE) END AS fat_100g,
+        CASE WHEN regexp_full_match(trim(saturated_fat_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(saturated_fat_100g, ' ') AS DOUBLE) END AS saturated_fat_100g,
+        CASE WHEN regexp_full_match(trim(sugars_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sugars_100g, ' ') AS DOUBLE) END AS sugars_100g,
+        CASE WHEN regexp_full_match(trim(salt_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(salt_100g, ' ') AS DOUBLE) END AS salt_100g,
+        CASE WHEN regexp_full_match(trim(proteins_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(proteins_100g, ' ') AS DOUBLE) END AS proteins_100g,
+        CASE WHEN regexp_full_match(trim(fiber_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(fiber_100g, ' ') AS DOUBLE) END AS fiber_100g,
+        CASE WHEN regexp_full_match(trim(sodium_100g, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sodium_100g, ' ') AS DOUBLE) END AS sodium_100g
     FROM product_feed WHERE trim(code, ' ') <> ''
 ),
 per AS (

@@ -42,7 +42,8 @@ def test_name_without_language_columns_is_cut_to_255(spark):
 @pytest.mark.parametrize(
     "text, expected",
     [("-0.01", None), ("0", 0.0), ("100", 100.0), ("100.01", None), ("NaN", None), ("abc", None),
-     ("1,5", None), ("< 0.5", None), ("", None), (" 12.5 ", 12.5)],
+     ("1,5", None), ("< 0.5", None), ("", None), (" 12.5 ", 12.5),
+     ("1e-05", 0.00001), ("2.5E1", 25.0), ("e5", None)],
 )
 def test_sugar_bounds_and_junk(spark, text, expected):
     assert silver(raw(spark, [product("1", sugars_100g=text)])).first()["sugars_100g"] == expected

@@ -55,3 +55,9 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, data_root, capsys,
 def test_view_joins_dimensions_without_shuffling_the_view(spark, data_root, capsys):
     plan = _plan(jobs.all_kpi_view(spark, os.path.join(data_root, "sf0.01")), capsys)
     assert "SortMergeJoin" not in plan
+
+
+def test_reports_leave_out_what_they_do_not_read(spark, data_root, capsys):
+    plan = _plan(jobs.top_brands_ab_share(spark, os.path.join(data_root, "sf0.001")), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "nutriscore_grade" in line]
+    assert len(scans) == 1 and "countries_multi" not in scans[0]
