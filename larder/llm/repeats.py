@@ -140,11 +140,12 @@ def repeated_windows(documents: DataFrame, size: int, block_of: Callable, finish
                 block: Block = block_of(data, at)
                 windows = open_windows(known_codes(batch, row, end, block), block)
                 text = text_of(block.begins, windows)
-                names = [Passages(block.items, *base).names(windows, windows + size).view(np.int64) for base in ((), (SECOND_BASE,))]
+                name1, more = (Passages(block.items, *base).names(windows, windows + size) for base in ((), (SECOND_BASE,)))
+                name2 = (more >> np.uint64(32)).astype(np.uint32)
                 place = (windows - block.begins[text]) << 32 | tie[row + text]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*names, doc[row + text], place)], names=["name1", "name2", "doc", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (name1.view(np.int64), name2.view(np.int32), doc[row + text], place)], names=["name1", "name2", "doc", "place"])
 
-    emitted = docs.join(codes, ["doc", "tie"]).mapInArrow(emit, "name1 bigint, name2 bigint, doc bigint, place bigint")
+    emitted = docs.join(codes, ["doc", "tie"]).mapInArrow(emit, "name1 bigint, name2 int, doc bigint, place bigint")
     least = emitted.groupBy("name1", "name2").agg(F.min(F.struct("doc", "place")).alias("at"), F.count("*").alias("n"))
     alone = least if keep_first else least.where("n = 1")
     singles = scratch.write(alone.select("at.doc", F.col("at.place").bitwiseAND((1 << 32) - 1).alias("tie"), F.shiftright("at.place", 32).cast("int").alias("window"))
