@@ -8,6 +8,10 @@ corpus stays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -23,6 +27,8 @@ BANDS, ROWS = 10, 4
 """Buckets for each line and hashes in each: 99.5 % of pairs with a similarity of 0.8 share one."""
 BLOCK = 500
 """Lines compared at once; a larger bucket is split into blocks, and every pair of blocks is a group of its own."""
+LINKS_AT_ONCE = 10_000
+"""A task hands its links on when it has so many."""
 BLANKS = (0x20, *range(0x09, 0x0E))
 
 
@@ -95,7 +101,11 @@ def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1)))
 
 
-def link_lines(lines: list[str], names: list[int], least: float) -> list[tuple[int, int]]:
+def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def link_lines(lines: Sequence[str], names: Sequence[int], least: float) -> list[tuple[int, int]]:
     """Links that join all lines connected by steps of at least that similarity."""
     sets, links, rest = [shingles(x) for x in lines], [], list(range(len(lines)))
     while rest:
@@ -166,11 +176,20 @@ def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY
     blocks = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = blocks.select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "name", "line")
 
-    def compare(group: pa.Table) -> pa.Table:
-        links = link_lines(group["line"].to_pylist(), group["name"].to_pylist(), least_similarity)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    links = blocks.groupBy("bucket", "first", "second").applyInArrow(compare, "a bigint, b bigint")
+    def compare(batches):
+        # Most groups hold two or three lines, so a task walks through its sorted rows instead of starting anew for each group.
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        links = []
+        for _, group in groupby(rows, itemgetter(0, 1, 2)):
+            *_, names, lines = zip(*group, strict=True)
+            links += link_lines(lines, names, least_similarity)
+            if len(links) >= LINKS_AT_ONCE:
+                yield link_batch(links)
+                links = []
+        yield link_batch(links)
+
+    key = ["bucket", "first", "second"]
+    links = blocks.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a bigint, b bigint")
     groups = connected_components(links, scratch).withColumnRenamed("id", "name")
     first = (lines.select("name", "doc", "place").join(groups, "name", "left").groupBy(F.coalesce("component", "name").alias("group"))
              .agg(F.min(F.struct("doc", "place")).alias("at")).select("at.*"))
