@@ -17,7 +17,8 @@ from larder.llm.repeats import told_apart
 from larder.llm.scratch import Scratch
 from larder.llm.textbytes import Passages, mixed, text_blocks
 
-SHINGLE_CHARS = 8
+SHINGLE_CHARS = 5
+"""One changed character touches as many shingles: with five, lines from about 50 characters on still link."""
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 """Buckets for each line and hashes in each: 99.5 % of pairs with a similarity of 0.8 share one."""
@@ -118,7 +119,7 @@ def link_lines(lines: list[str], names: list[int], least: float) -> list[tuple[i
 def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """The documents without lines that equal or resemble an earlier one, with ``n_lines`` and ``n_lines_removed``.
 
-    Lines are similar if the Jaccard index of their shingles of eight characters
+    Lines are similar if the Jaccard index of their shingles of five characters
     is at least ``least_similarity``; groups are joined by chains of similar
     lines.  The first by doc_id and place stays.  Blank lines always stay.  Null
     texts stay null and have no lines, empty texts have one.  Rows that repeat
@@ -150,17 +151,20 @@ def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY
             yield pa.RecordBatch.from_arrays([batch["bands"].flatten(), pa.array(np.repeat(batch["name"].to_numpy(), BANDS))], names=["bucket", "name"])
 
     schema = "name bigint, doc bigint, place bigint, bands array<bigint>"
-    lines = scratch.write(texts.mapInArrow(sign, schema).repartition("name").mapInArrow(first_lines, schema))
-    sets = scratch.write(lines.select("name", "bands").mapInArrow(buckets, "bucket bigint, name bigint").repartition("bucket")
+    signed = scratch.write(texts.mapInArrow(sign, schema).repartition("name").mapInArrow(first_lines, schema))
+    sets = scratch.write(signed.select("name", "bands").mapInArrow(buckets, "bucket bigint, name bigint").repartition("bucket")
                          .mapInArrow(candidate_sets, "bucket bigint, name bigint").distinct())
 
-    # Only lines in a common bucket are read again.
+    lines = scratch.write(signed.drop("bands"))
+    scratch.drop(signed)
+
+    # Only lines in a common bucket are read again, each from the one place where it occurs first.
     number, tie = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND((1 << 32) - 1)
     wanted = (lines.join(sets.select("name").distinct(), "name").select("doc", tie.alias("tie"), F.struct("name", number.alias("number")).alias("line"))
               .groupBy("doc", "tie").agg(F.collect_list("line").alias("wanted")))
-    pieces = texts.join(wanted, ["doc", "tie"]).select("wanted", F.split("text", "\n").alias("lines"))
+    pieces = texts.join(wanted, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("wanted", F.split("text", "\n").alias("lines"))
     found = pieces.select(F.explode(F.transform("wanted", lambda w: F.struct(w["name"].alias("name"), F.col("lines")[w["number"]].alias("line")))).alias("found"))
-    read = scratch.write(found.select("found.*").dropDuplicates(["name"]))
+    read = scratch.write(found.select("found.*"))
     sizes = scratch.write(sets.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")))
     members = sets.join(sizes, "bucket").join(read, "name").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
     blocks = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
