@@ -68,6 +68,16 @@ class Kind:
     holds: str = ""  # a character without which the pattern can't match
 
 
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+"""Characters of an international account number, and the countries whose numbers have as many."""
+ACCOUNT_REST = "|".join(rf"(?<=(?:{codes})..)(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items())
+
 # Patterns begin with a plain character class where they can: the search then skips quickly to where a match may start.
 LOCAL = "A-Za-z0-9._%+-"
 KINDS = (
@@ -76,8 +86,8 @@ KINDS = (
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", octets, "ip|host|server|address|adresse", 0.5),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", luhn, "card|visa|karte|carte|tarjeta|pay", 0.75),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", phone_length, "phone|tel|call|mobil|anruf|appel|llam", 0.5, holds="+"),
-    # An account number needs its checksum and either a word nearby or none against it.
-    Kind("iban", r"[A-Z]{2}[0-9]{2}(?<![A-Za-z0-9].{4})(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod97, "iban|account|konto|compte|cuenta|bank", 0.75, 0.5),
+    # An account number ends where its country's numbers do, whatever follows. It needs its checksum and either a word nearby or none against it.
+    Kind("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?<![A-Za-z0-9].{{4}})(?:{ACCOUNT_REST})(?![A-Za-z0-9])", mod97, "iban|account|konto|compte|cuenta|bank", 0.75, 0.5),
 )
 
 
