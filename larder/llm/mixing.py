@@ -56,8 +56,8 @@ def plan_budgets(tokens: dict[tuple, int], weights: dict[tuple, float], total: f
 
 
 def token_count(text: Column) -> Column:
-    """Pieces between blanks; none in a null or empty text."""
-    return F.when(F.length(text) > 0, F.size(F.split(text, " "))).otherwise(0).cast("bigint")
+    """Runs of characters other than spaces, tabs and line breaks; none in a null or empty text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("bigint")
 
 
 def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[tuple, float] | None = None,
