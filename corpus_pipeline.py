@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from larder.llm.decontamination import find_contamination
 from larder.llm.line_dedup import dedup_lines
 from larder.llm.mixing import mix_sources
-from larder.llm.queries import contaminated, source_levels, table
+from larder.llm.queries import TARGET_WEIGHTS, contaminated, source_levels, table
 from larder.llm.scratch import Scratch
 from larder.llm.simhash import keep_one_each
 from larder.llm.toxicity import fit_model, score_toxicity
@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: chosen documents and how often each is used."""
-    return mix_sources(docs, source_levels())
+    return mix_sources(docs, source_levels(), TARGET_WEIGHTS)
 
 
 STAGES = [

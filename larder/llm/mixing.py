@@ -36,8 +36,12 @@ def share_out(budget: float, wants: dict, room: dict) -> dict:
 
 
 def plan_budgets(tokens: dict[tuple, int], weights: dict[tuple, float], total: float, passes: float) -> dict[tuple, float]:
-    """Tokens that each leaf should give; ``weights`` holds branches by their path, others weigh 1."""
+    """Tokens that each leaf should give; ``weights`` holds branches by their path, others weigh 1.
+
+    Leaves in a branch without weight give nothing, so they aren't counted as room either.
+    """
     plan: dict[tuple, float] = {}
+    tokens = {k: v for k, v in tokens.items() if all(weights.get(k[: n + 1], 1.0) > 0 for n in range(len(k)))}
 
     def descend(path: tuple, budget: float, leaves: list[tuple]) -> None:
         if leaves == [path]:

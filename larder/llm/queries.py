@@ -20,6 +20,14 @@ from larder.llm.suffix_dedup import remove_repeated_strings
 from larder.llm.toxicity import fit_model, held_out, score_toxicity
 
 SOURCES_PER_DOMAIN = 5
+DOMAIN_WEIGHTS = {"0": 4.0, "1": 3.0, "2": 2.0, "3": 1.0}
+LANGUAGE_WEIGHTS = {"en": 3.0, "de": 1.0, "es": 1.0, "fr": 1.0}
+TARGET_WEIGHTS = {(d,): w for d, w in DOMAIN_WEIGHTS.items()} | {(d, x): w for d in DOMAIN_WEIGHTS for x, w in LANGUAGE_WEIGHTS.items()}
+"""What the mixture aims at: 40, 30, 20 and 10 % for the four domains, and half of each in English.
+
+The other three languages share the rest evenly, and so do the sources of a
+language.  Domains and languages that aren't listed weigh 1.
+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,8 +79,8 @@ def source_levels() -> dict[str, Column]:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents chosen so that domains, their languages and their sources weigh the same."""
-    return mix_sources(table(spark, folder, "documents"), source_levels()).select("doc_id", "lang", "source", "n_tokens", "copies")
+    """Documents chosen so that domains and their languages meet their target weights."""
+    return mix_sources(table(spark, folder, "documents"), source_levels(), TARGET_WEIGHTS).select("doc_id", "lang", "source", "n_tokens", "copies")
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
