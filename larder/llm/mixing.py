@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from larder.llm.scratch import Scratch
 
 MOST_LEAVES = 100_000
-"""Leaves are planned on the driver, one small row for each; more are refused."""
+"""So many leaves are planned on the driver, one small row for each; more are planned as tables."""
 BINS = 4096
 MOST_PASSES = 4.0
 
@@ -59,6 +59,45 @@ def plan_budgets(tokens: dict[tuple, int], weights: dict[tuple, float], total: f
     return plan
 
 
+def matched(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``df`` with the other columns of ``other``'s row of the same keys; null equals null."""
+    keyed = other.withColumnsRenamed({n: f"of_{n}" for n in keys})
+    same = F.lit(True)
+    for n in keys:
+        same = same & F.col(n).eqNullSafe(F.col(f"of_{n}"))
+    return df.join(keyed, same, how).drop(*[f"of_{n}" for n in keys])
+
+
+def plan_tables(leaves: DataFrame, names: list[str], weights: dict[tuple, float], total: float, passes: float, scratch: Scratch) -> DataFrame:
+    """What ``plan_budgets`` returns, as column ``budget`` of ``leaves``, for any number of leaves.
+
+    Siblings share a budget by one number of tokens for each unit of weight.  It
+    starts as if all had enough room and rises until those without room are the
+    same as before, so no group of siblings is ever gathered in one place.
+    """
+    spark = leaves.sparkSession
+    for depth in range(1, len(names) + 1):
+        given = [(*k, float(w)) for k, w in weights.items() if len(k) == depth]
+        table = spark.createDataFrame(given, ", ".join(f"{n} string" for n in names[:depth]) + ", given double")
+        leaves = matched(leaves, F.broadcast(table), names[:depth], "left").withColumn(f"want{depth}", F.coalesce("given", F.lit(1.0))).drop("given")
+        leaves = leaves.where(F.col(f"want{depth}") > 0)
+    leaves = scratch.write(leaves)
+    plan = leaves.agg(F.least(F.lit(float(total)), F.sum("tokens") * passes).alias("budget"))
+    for depth in range(1, len(names) + 1):
+        path, parent = names[:depth], names[: depth - 1]
+        branches = leaves.groupBy(*path).agg(F.max(f"want{depth}").alias("want"), (F.sum("tokens") * passes).alias("room"))
+        branches = scratch.write(matched(branches, plan, parent))
+        units = branches.groupBy(*parent).agg((F.max("budget") / F.sum("want")).alias("unit"))
+        full, known, before = F.col("room") <= F.col("unit") * F.col("want"), 0, -1
+        while known != before:
+            left, spare = F.sum(F.when(~full, F.col("want"))), F.max("budget") - F.sum(F.when(full, F.col("room")).otherwise(0.0))
+            unit = F.when(left > 0, F.greatest(F.max("unit"), spare / left)).otherwise(float("inf"))
+            units = scratch.write(matched(branches, units.select(*parent, "unit"), parent).groupBy(*parent).agg(unit.alias("unit"), F.count(F.when(full, 1)).alias("full")))
+            known, before = units.agg(F.sum("full")).first()[0], known
+        plan = scratch.write(matched(branches, units.select(*parent, "unit"), parent).select(*path, F.least("room", F.col("unit") * F.col("want")).alias("budget")))
+    return matched(leaves.select(*names, "tokens"), plan, names)
+
+
 def token_count(text: Column) -> Column:
     """Runs of characters other than spaces, tabs and line breaks; none in a null or empty text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("bigint")
@@ -79,21 +118,21 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     names = [f"level{n}" for n in range(len(levels))]
     leaf = [c.cast("string").alias(n) for n, c in zip(names, levels.values(), strict=True)]
     sizes = scratch.write(documents.select("doc_id", *leaf, token_count(F.col("text")).alias("tokens")).where("tokens > 0"))
-    rows = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()
-    if len(rows) > MOST_LEAVES:
-        raise ValueError(f"more than {MOST_LEAVES} leaves; give coarser levels")
-    tokens = {tuple(r[n] for n in names): r["tokens"] for r in rows}
-    plan = plan_budgets(tokens, weights or {}, total_tokens or sum(tokens.values()), passes)
-    planned = [(*k, int(v // tokens[k]), int(v % tokens[k])) for k, v in plan.items()]
-    budgets = spark.createDataFrame(planned, ", ".join(f"{n} string" for n in names) + ", whole int, rest bigint")
+    leaves = scratch.write(sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
+    count, held = leaves.agg(F.count("*"), F.sum("tokens")).first()
+    few, total = count <= MOST_LEAVES, total_tokens or held or 0
+    if few:
+        tokens = {tuple(r[n] for n in names): r["tokens"] for r in leaves.collect()}
+        plan = plan_budgets(tokens, weights or {}, total, passes)
+        planned = spark.createDataFrame([(*k, tokens[k], float(v)) for k, v in plan.items()], ", ".join(f"{n} string" for n in names) + ", tokens bigint, budget double")
+    else:
+        planned = plan_tables(leaves, names, weights or {}, total, passes, scratch)
+    over = F.col("budget") % F.col("tokens")
+    budgets = scratch.write(planned.select(*names, F.round((F.col("budget") - over) / F.col("tokens")).cast("int").alias("whole"), over.cast("bigint").alias("rest")))
 
     def with_leaf(df: DataFrame, plan: DataFrame) -> DataFrame:
-        """``df`` with its leaf's row of a small table of at most MOST_LEAVES rows."""
-        keyed = plan.withColumnsRenamed({n: f"of_{n}" for n in names})
-        same = F.lit(True)
-        for n in names:
-            same = same & F.col(n).eqNullSafe(F.col(f"of_{n}"))
-        return df.join(F.broadcast(keyed), same).drop(*[f"of_{n}" for n in names])
+        """``df`` with its leaf's row of ``plan``, which is sent to all executors only if it is small."""
+        return matched(df, F.broadcast(plan) if few else plan, names)
 
     def placed(df: DataFrame, plan: DataFrame) -> DataFrame:
         """``place`` is a document's spot in its leaf's last, partial pass; it differs from pass to pass."""
@@ -108,9 +147,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     within = with_leaf(ordered, cuts).where("bin = cut")
     running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     ends = within.withColumn("sum", F.col("before") + running).groupBy(*names).agg(
-        F.min(F.when(F.col("sum") > F.col("rest"), F.col("place"))).alias("stop")).collect()
-    stops = {tuple(r[n] for n in names): r["stop"] for r in ends}
-    final = spark.createDataFrame([(*p, stops.get(p[:-2])) for p in planned], ", ".join(f"{n} string" for n in names) + ", whole int, rest bigint, stop bigint")
+        F.min(F.when(F.col("sum") > F.col("rest"), F.col("place"))).alias("stop"))
+    final = scratch.write(matched(budgets, ends, names, "left"))
 
     others = [c for c in documents.columns if c not in ("n_tokens", "copies")]
     full = documents.select(F.struct(*others).alias("row"), "doc_id", *leaf, token_count(F.col("text")).alias("n_tokens")).where("n_tokens > 0")
