@@ -1,9 +1,10 @@
-"""Byte strings that occur more than once, found by sorting suffixes one bucket at a time.
+"""Byte strings that occur more than once, found by sorting hashes of stretches chosen by content.
 
-A suffix belongs to the bucket of a sample string near its begin, chosen by
-content.  A partition holds some buckets and sorts each by what surrounds its
-sample string; only where surroundings differ are single suffixes compared, by
-the name of their first bytes.
+Neighbouring strings that hold the same sample string, the one with the smallest
+hash inside them, form a stretch.  A partition holds some sample strings and sorts
+the hashes of their stretches; only where a sample string occurs in different
+surroundings are single strings compared, by the hash of their bytes.  Suffixes
+themselves are never put in order.
 """
 
 from __future__ import annotations
