@@ -6,8 +6,11 @@ returns one row for each document or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from larder.llm.byte_pairs import decode_tokens, encode_texts, read_tokenizer
 from larder.llm.decontamination import find_contamination
 from larder.llm.embedding_dedup import link_embeddings
 from larder.llm.line_dedup import dedup_lines
@@ -116,3 +119,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     scored = score_toxicity(documents, fit_model(documents, table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxic_score").alias("score"), F.col("toxic_predicted").alias("predicted"))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and hash of each document's tokens, and the hash of the text they decode to.
+
+    ``vocabulary`` is a tokenizer file, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = read_tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    return decode_tokens(encoded, tokenizer).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
