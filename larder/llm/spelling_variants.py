@@ -34,9 +34,10 @@ def count_words(documents: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             counts = Counter()
-            for text in batch["text"].to_pylist():
+            # One text at a time, so that a batch of long texts isn't in memory twice.
+            for text in batch["text"]:
                 # Lower case of bytes touches A-Z alone.
-                counts.update(WORD.findall((text or "").encode().lower().decode()))
+                counts.update(WORD.findall((text.as_py() or "").encode().lower().decode()))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     return documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
