@@ -173,6 +173,12 @@ def run_log_step_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return step_summary(read_table(spark, tables_dir, "run_log"))
 
 
+def load_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.runlog import load_run_history as history
+
+    return history(read_table(spark, tables_dir, "run_log"))
+
+
 def check_steps_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.quality import check_steps_logged as check
 
@@ -254,6 +260,31 @@ def approx_distinct_brands_per_country(spark: SparkSession, tables_dir: str) ->
     return approx(star.keyed_products, star.country_lookup, star.brand_lookup)
 
 
+def brand_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from larder.operators.brand_matching import brand_merge_candidates as candidates
+
+    star = label_star_of(spark, tables_dir)
+    return candidates(star.dim_brand, star.keyed_products)
+
+
+def product_country_bridge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Writes the link table and the unmatched country entries into ``store`` (a fresh folder if None); returns the links."""
+    from larder.operators.countries import product_country_bridge as bridge
+
+    store = store or scratch_store(spark, "countries")
+    links, unmatched = bridge(star_of(spark, tables_dir).keyed_products, read_table(spark, tables_dir, "country_labels"))
+    replace_table(links.select("code", "country_code", "product_sk", "country_name_fr", "is_first"), f"{store}/product_country")
+    replace_table(unmatched, f"{store}/unmatched_countries")
+    return spark.read.parquet(f"{store}/product_country")
+
+
+def nutrient_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipe changes over the dump and its delta together."""
+    from larder.operators.versions import nutrient_change_history as changes
+
+    return changes(feed(spark, tables_dir).unionByName(read_raw(spark, tables_dir, "product_batch")))
+
+
 # --- data-quality checks -------------------------------------------------------------
 
 def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["product_feed", "product_batch", "run_log", "dashboard_selection",
+TABLES = ["product_feed", "product_batch", "run_log", "dashboard_selection", "country_labels",
           "lineitem", "part", "supplier", "nation"]
 
 
