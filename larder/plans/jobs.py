@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import reports, views
 from larder.operators.cleaning import silver
 from larder.operators.star import Star, build_star
+from larder.schemas import DIM_BRAND_SCHEMA
 from larder.session import checkpoint_dir
 from larder.sources.files import read_raw, read_table
 from larder.sources.sinks import replace_table
+from larder.sources.stored_table import create_table, read_stored, reload_table
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +66,11 @@ def dim_time_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_brand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replaced(label_star_of(spark, tables_dir).dim_brand, "dim_brand")
+    """Reloads the stored brand dimension: its rows are replaced, its definition stays."""
+    path = f"{scratch_store(spark, 'datamart')}/dim_brand"
+    create_table(spark, path, DIM_BRAND_SCHEMA)
+    reload_table(label_star_of(spark, tables_dir).dim_brand, path)
+    return read_stored(spark, path)
 
 
 def dim_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,9 +388,9 @@ def _batch_applied(spark: SparkSession, tables_dir: str, mode: str) -> Star:
     load (written to its own folder, step counts logged), and open the result."""
     from larder.plans.datamart import apply_batch, load_datamart, open_star
 
-    store = scratch_store(spark, "datamart")
-    load_datamart(feed(spark, tables_dir), store)
-    apply_batch(read_raw(spark, tables_dir, "product_batch"), store, mode)
+    store, log = scratch_store(spark, "datamart"), read_table(spark, tables_dir, "run_log")
+    load_datamart(feed(spark, tables_dir), store, run_log=log)
+    apply_batch(read_raw(spark, tables_dir, "product_batch"), store, mode, run_log=log)
     return open_star(spark, store)
 
 
@@ -398,6 +404,11 @@ def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _batch_applied(spark, tables_dir, "type2").dim_product
 
 
+def datamart_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after a delta was loaded with history: closed versions keep their snapshot, new ones have their own."""
+    return _batch_applied(spark, tables_dir, "type2").fact
+
+
 def batch_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.operators.history import batch_change_detection as detect
 
