@@ -8,6 +8,8 @@ rebuilt from the raw dump, so the work grows with the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import reports, views
@@ -404,6 +406,30 @@ def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _batch_applied(spark, tables_dir, "type2").dim_product
 
 
+def product_history_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Writes the product dimension with its history over the dump and its delta, and the brand and
+    category dimensions that it points to, into ``store`` (a fresh folder if None); returns the products."""
+    from larder.operators.backfill import daily_versions, product_history_of
+
+    store = store or scratch_store(spark, "history")
+    both = feed(spark, tables_dir).unionByName(read_raw(spark, tables_dir, "product_batch"))
+    replace_table(daily_versions(both), f"{store}/daily_versions")
+    star = build_star(spark.read.parquet(f"{store}/daily_versions"), number_products=False)
+    replace_table(star.dim_brand, f"{store}/dim_brand")
+    replace_table(star.dim_category, f"{store}/dim_category")
+    replace_table(product_history_of(star.keyed_products), f"{store}/dim_product")
+    return spark.read.parquet(f"{store}/dim_product")
+
+
+def brand_range_as_of(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Products per brand on each date (by default every year's end from 2012 to 2025), from the backfilled history."""
+    from larder.operators.backfill import YEAR_ENDS, brand_range_as_of as ranges
+
+    store = scratch_store(spark, "history")
+    history = product_history_backfill(spark, tables_dir, store)
+    return ranges(history, spark.read.parquet(f"{store}/dim_brand"), YEAR_ENDS if dates is None else dates)
+
+
 def datamart_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after a delta was loaded with history: closed versions keep their snapshot, new ones have their own."""
     return _batch_applied(spark, tables_dir, "type2").fact

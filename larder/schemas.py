@@ -122,6 +122,6 @@ def conform(df: DataFrame, schema: StructType, aliases: dict[str, str] | None =
     return df.select(*out)
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
-    """A raw dump as the 23 text columns, selected by name."""
-    return conform(df, RAW_SCHEMA, RAW_ALIASES)
+def conform_raw(df: DataFrame, *more: str) -> DataFrame:
+    """A raw dump as the 23 text columns, selected by name, and ``more`` text columns after them."""
+    return conform(df, StructType([*RAW_SCHEMA, *(StructField(c, StringType(), True) for c in more)]), RAW_ALIASES)

@@ -23,4 +23,4 @@ def test_load_apply_and_report(spark, data_root):
     assert len(passed) == 8 and passed["check_orphans"] and passed["check_volume"] and passed["check_steps_logged"]
     validity = os.path.join(work, "validity")
     assert main(["report", "validity_report", "--store", store, "--out", validity]) == 0
-    assert spark.read.parquet(validity).count() == 9  # seven steps of the load, two of the batch
+    assert spark.read.parquet(validity).count() == 14  # seven steps each of the load and of the batch

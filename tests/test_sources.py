@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from larder.schemas import DIM_BRAND_SCHEMA, RAW_COLUMNS, conform
-from larder.sources.files import read_tsv_dump
+from larder.sources.files import ingest_dump, read_table, read_tsv_dump
 from larder.sources.sinks import append_rows, replace_table, truncate_reload
 
 
@@ -53,3 +53,20 @@ def test_conform_fills_missing_columns_with_typed_nulls(spark):
     out = conform(df, DIM_BRAND_SCHEMA)
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in DIM_BRAND_SCHEMA]
     assert out.first().asDict() == {"brand_sk": 7, "brand_name": None}
+
+
+def test_broken_lines_are_set_aside_whole(spark):
+    folder = tempfile.mkdtemp(prefix="larder-tsv-", dir="/tmp")
+    header = "code\textra\tbrands\tenergy-kcal_100g"
+    # A made-up dump in two files: a line repeats the header, others have too many or too few fields.
+    files = {"a.tsv": [header, "0001\tx\t\"Acme\t12", "2\tx\t\t", header, "3\tx\tacme\t1\t", "", "4\r\tx\ty\tz"], "b.tsv": [header, "short\t1"]}
+    os.makedirs(f"{folder}/dump")
+    for name, lines in files.items():
+        with open(f"{folder}/dump/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    assert ingest_dump(spark, f"{folder}/dump", folder) == {"product_feed": 4, "broken_lines": 3}
+    rows = read_table(spark, folder, "product_feed")
+    assert rows.columns == RAW_COLUMNS
+    got = {(r["code"], r["brands"], r["energy_kcal_100g"]) for r in rows.collect()}
+    assert got == {("0001", '"Acme', "12"), ("2", None, None), ("code", "brands", "energy-kcal_100g"), ("4\r", "y", "z")}
+    assert {r[0] for r in read_table(spark, folder, "broken_lines").collect()} == {"3\tx\tacme\t1\t", "", "short\t1"}
