@@ -448,13 +448,12 @@ def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------------
 
-def _stream_into(spark: SparkSession, tables_dir: str, updates_of, purpose: str) -> str:
-    """Run a stream over the dump and its delta until consumed; return its table folder."""
-    from larder.streaming.feed_stream import dump_stream, run_upserts
+def _stream_into(spark: SparkSession, tables_dir: str, updates_of, purpose: str, keys: tuple[str, ...] = ("code",)) -> str:
+    """Run a stream over the dump and its delta until consumed and merged; return its table folder."""
+    from larder.streaming.feed_stream import dump_stream, maintain_table
 
     store = scratch_store(spark, purpose)
-    query = run_upserts(updates_of(dump_stream(spark, tables_dir)), f"{store}/table", f"{store}/progress")
-    query.awaitTermination()
+    maintain_table(updates_of(dump_stream(spark, tables_dir)), f"{store}/table", f"{store}/progress", list(keys))
     return f"{store}/table"
 
 
@@ -473,7 +472,7 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from larder.streaming.feed_stream import anomaly_alert_updates, read_anomaly_alerts
 
-    return read_anomaly_alerts(spark, _stream_into(spark, tables_dir, anomaly_alert_updates, "stream-alerts"))
+    return read_anomaly_alerts(spark, _stream_into(spark, tables_dir, anomaly_alert_updates, "stream-alerts", ("code", "last_modified_t")))
 
 
 def stream_brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
