@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 MARK, STAND_IN = "\x00", "\x01"
 """The mark set around matches, and what stands for that character where a text already has it."""
 CONTEXT_CHARS = 40
+PIECES_AT_ONCE = 200
+"""Pieces of a text whose matches are gathered in one list; an even number, so that each part begins outside a match."""
 
 
 def digits(text: Column) -> Column:
@@ -92,9 +94,12 @@ KINDS = (
 
 
 def proposed(pieces: Column) -> Column:
-    """Matches with their places, from a text cut at the marks: every second piece is a match."""
-    found = F.array().cast("array<struct<start:bigint,end:bigint,text:string,before:string>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), found.alias("found"))
+    """Matches with their places, from a text cut at the marks: every second piece is a match.
+
+    Matches are gathered for some pieces at a time: adding one to a list copies
+    the list, which takes too long where a text has very many.
+    """
+    none = F.array().cast("array<struct<start:bigint,end:bigint,text:string,before:string>>")
 
     def add(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece)
@@ -103,7 +108,13 @@ def proposed(pieces: Column) -> Column:
             end.alias("at"), (~state["inside"]).alias("inside"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("before"),
             F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(pieces, start, add, lambda s: s["found"])
+    def add_part(state: Column, at: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.lit(False).alias("inside"), state["before"].alias("before"), none.alias("found"))
+        part = F.aggregate(F.slice(pieces, at, PIECES_AT_ONCE), start, add)
+        return F.aggregate(F.array(part), state, lambda s, p: F.struct(p["at"].alias("at"), p["before"].alias("before"), F.concat(s["found"], F.array(p["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"), F.array().cast("array<array<struct<start:bigint,end:bigint,text:string,before:string>>>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(pieces), F.lit(PIECES_AT_ONCE)), start, add_part, lambda s: F.flatten(s["found"]))
 
 
 def confirmed(matches: Column, number: int, kind: Kind) -> Column:
