@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from larder.llm.components import connected_components
 from larder.llm.repeats import told_apart
 from larder.llm.scratch import Scratch
-from larder.llm.textbytes import Passages, mixed, text_blocks
+from larder.llm.textbytes import Passages, content_names, mixed, text_blocks
 
 SHINGLE_CHARS = 5
 """One changed character touches as many shingles: with five, lines from about 50 characters on still link."""
@@ -137,7 +137,7 @@ def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY
             for row, _, data, at in text_blocks(batch["text"]):
                 points, begins, ends, text, number = line_spans(data, at)
                 if len(begins):
-                    names, place = Passages(points).names(begins, ends).view(np.int64), number << 32 | tie[row + text]
+                    names, place = content_names(points, begins, ends).view(np.int64), number << 32 | tie[row + text]
                     rows = first_of_each(names, doc[row + text], place)
                     parts.append((names[rows], doc[row + text][rows], place[rows], band_numbers(points, begins[rows], ends[rows])))
             if parts:

@@ -8,6 +8,7 @@ same name in every task, without any exchanged dictionary.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 """Texts are handled in blocks of about this size; a longer text is its own block."""
 
+LONG = 500
+"""Longer stretches are named by a slower, stronger hash."""
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 """Blank bytes: space, tab, line feed, vertical tab, form feed, carriage return."""
@@ -103,6 +107,18 @@ class Passages:
         return mixed(value + mixed((ends - begins).astype(np.uint64)))
 
 
+def content_names(items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each stretch by its content, also where long stretches are very regular.
+
+    Sums modulo 2**64 give some different regular stretches of 1,024 items and
+    more the same name, so long ones get a cryptographic hash.
+    """
+    names = Passages(items).names(first, last)
+    for i in np.flatnonzero(last - first > LONG).tolist():
+        names[i] = int.from_bytes(hashlib.blake2b(items[first[i] : last[i]].tobytes(), digest_size=8).digest(), "little")
+    return names
+
+
 def word_names(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A 64-bit name for each word, by its bytes."""
-    return Passages(data).names(first, last)
+    return content_names(data, first, last)
