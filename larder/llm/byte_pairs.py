@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, functions as F
 from larder.llm.repeats import ranges
 from larder.llm.textbytes import Passages, text_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 """Texts are encoded in blocks of about this size; a longer text is its own block."""
+DECODED_ROWS = 500
+"""Rows decoded at once."""
 
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 """Unicode's white space."""
@@ -253,12 +255,12 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def decode(batches):
         limit = len(tokenizer.begins) - 1
-        for batch in batches:
+        for part in (batch.slice(row, DECODED_ROWS) for batch in batches for row in range(0, batch.num_rows, DECODED_ROWS)):
             texts = []
-            for ids in batch["ids"]:
+            for ids in part["ids"]:
                 ids = np.frombuffer(ids.as_buffer() or b"", "<u4")
                 ids = ids[ids < limit]
                 texts.append(tokenizer.data[ranges(tokenizer.begins[ids], tokenizer.begins[ids + 1])].tobytes().decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return kept.mapInArrow(decode, schema)
