@@ -8,6 +8,8 @@ corpus stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -22,8 +24,10 @@ SHINGLE_CHARS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 """Buckets for each line and hashes in each: 99.5 % of pairs with a similarity of 0.8 share one."""
-BLOCK = 500
-"""Lines compared at once; a larger bucket is split into blocks, and every pair of blocks is a group of its own."""
+LIKELY = 25
+"""Of all hashes, how many must agree before texts are compared: 99.5 % of pairs with a similarity of 0.8 have as many."""
+SKETCH_BLOCK, TEXT_BLOCK = 4000, 500
+"""Lines compared at once; a larger group is split into blocks, and every pair of blocks is a group of its own."""
 BLANKS = (0x20, *range(0x09, 0x0E))
 
 
@@ -46,21 +50,40 @@ def line_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return points, begins[keep], ends[keep], text[keep], number[keep]
 
 
-def band_numbers(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """BANDS 64-bit bucket numbers for each line; a line shorter than a shingle is one shingle."""
-    rng = np.random.default_rng(3)
+def signatures(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of all shingle hashes of each line, for BANDS * ROWS hash functions: a row of low bytes, then high bytes.
+
+    A line shorter than a shingle is one shingle.
+    """
     counts = np.maximum(ends - begins - SHINGLE_CHARS + 1, 1)
     offsets = np.cumsum(counts) - counts
     start = np.arange(counts.sum()) + np.repeat(begins - offsets, counts)
     hashes = Passages(points).names(start, np.minimum(start + SHINGLE_CHARS, np.repeat(ends, counts))).astype(np.uint32)
-    out = np.empty((len(begins), BANDS), np.uint64)
-    for band in range(BANDS):
-        number = np.full(len(begins), band, np.uint64)
-        for _ in range(ROWS):
-            factor, mask = rng.integers(1 << 32, size=2, dtype=np.uint32) | np.uint32(1)
-            number = mixed(number + np.minimum.reduceat((hashes ^ mask) * factor, offsets))
-        out[:, band] = number
-    return out
+    factors, masks = np.random.default_rng(3).integers(1 << 32, size=(2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
+    least = np.empty((BANDS * ROWS, len(begins)), np.uint32)
+    for k, (factor, mask) in enumerate(zip(factors, masks, strict=True)):
+        least[k] = np.minimum.reduceat((hashes ^ mask) * factor, offsets)
+    short = mixed(least.T.astype(np.uint64))
+    return np.concatenate([short.astype(np.uint8), (short >> np.uint64(8)).astype(np.uint8)], axis=1)
+
+
+def bucket_numbers(signs: np.ndarray) -> np.ndarray:
+    """BANDS buckets for each signature, each named by all bytes of its ROWS hashes."""
+    low, high = (x.reshape(len(signs), BANDS, ROWS) for x in np.split(signs, 2, axis=1))
+    return mixed(np.concatenate([low, high], axis=2).view(np.uint64)[:, :, 0] ^ mixed(np.arange(1, BANDS + 1, dtype=np.uint64))).view(np.int64)
+
+
+def as_binary(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of bytes."""
+    at = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def byte_rows(values: pa.ChunkedArray) -> np.ndarray:
+    """The matrix of binary values of equal length."""
+    values = values.combine_chunks()
+    at = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8)[at[0] : at[-1]].reshape(len(values), -1)
 
 
 def first_of_each(names: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -70,50 +93,121 @@ def first_of_each(names: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np
 
 
 def first_lines(batches):
-    """Distinct lines of one partition."""
-    tables = [b for b in batches if b.num_rows]
-    if tables:
-        lines = pa.Table.from_batches(tables)
-        rows = first_of_each(*(lines[c].to_numpy() for c in ("name", "doc", "place")))
-        yield from lines.take(pa.array(rows)).to_batches()
-
-
-def candidate_sets(batches):
-    """(bucket, name) of buckets with several lines; equal sets of lines get equal numbers, so repeats can go."""
-    tables = [b for b in batches if b.num_rows]
-    if tables:
-        table = pa.Table.from_batches(tables)
-        buckets, names = table["bucket"].to_numpy(), table["name"].to_numpy()
-        order = np.argsort(buckets)
-        begins = np.flatnonzero(np.concatenate([[True], np.diff(buckets[order]) != 0]))
-        counts = np.diff(np.append(begins, len(order)))
-        numbers = mixed(np.add.reduceat(mixed(names[order].view(np.uint64)), begins) + counts.astype(np.uint64)).view(np.int64)
-        several = np.repeat(counts > 1, counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(numbers, counts)[several]), pa.array(names[order][several])], names=["bucket", "name"])
+    """The first row of every name, from rows sorted by name."""
+    before = None
+    for batch in batches:
+        if batch.num_rows:
+            names = batch["name"].to_numpy()
+            yield batch.filter(pa.array(np.append(names[0] != before, names[1:] != names[:-1])))
+            before = names[-1]
+
+
+def shared_buckets(batches):
+    """Rows whose bucket holds another row, from rows sorted by bucket; the last row waits for its successor."""
+    held, joined = None, False
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            numbers = rows["bucket"].to_numpy()
+            same = np.concatenate([[joined], numbers[1:] == numbers[:-1], [False]])
+            yield from rows.slice(0, len(rows) - 1).filter(pa.array((same[:-1] | same[1:])[:-1])).to_batches()
+            held, joined = rows.slice(len(rows) - 1).to_batches()[0], bool(same[-2])
+    if joined:
+        yield held
+
+
+def whole_groups(batches):
+    """Tables of complete groups, from rows sorted by group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            groups = batch["group"].to_numpy()
+            if held and held[-1]["group"][0].as_py() != groups[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            cut = int(np.searchsorted(groups, groups[-1]))
+            if cut:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def spanning_links(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between rows 0 to n - 1 that join all rows connected by steps between rows that are alike."""
+    links, rest = [], np.arange(n)
+    while len(rest) > 1:
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            at = queue.pop()
+            near = alike(at, rest)
+            found = rest[near].tolist()
+            links += [(at, x) for x in found]
+            queue += found
+            rest = rest[~near]
+    return links
+
+
+def linked(batches, compare: Callable):
+    """(a, b) names of lines to be joined, from rows sorted by group.
+
+    ``compare`` takes a table of whole groups and returns a function that takes
+    a group's first and end row and returns what ``spanning_links`` needs.
+    """
+    for rows in whole_groups(batches):
+        groups, names, alike_in, links = rows["group"].to_numpy(), rows["name"].to_numpy(), compare(rows), []
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]]).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b - a > 1:
+                links += [(a + x, a + y) for x, y in spanning_links(b - a, alike_in(a, b))]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(names[ends[:, k]]) for k in (0, 1)], names=["a", "b"])
+
+
+def by_sketch(rows: pa.Table) -> Callable:
+    """Lines are likely to be similar if enough of their hashes agree."""
+    sketches = byte_rows(rows["sketch"])
+
+    def alike_in(a: int, b: int) -> Callable:
+        part = sketches[a:b]
+        return lambda at, rest: np.count_nonzero(part[rest] == part[at], axis=1) >= LIKELY
+
+    return alike_in
 
 
 def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1)))
 
 
-def link_lines(lines: list[str], names: list[int], least: float) -> list[tuple[int, int]]:
-    """Links that join all lines connected by steps of at least that similarity."""
-    sets, links, rest = [shingles(x) for x in lines], [], list(range(len(lines)))
-    while rest:
-        queue = [rest.pop()]
-        while queue and rest:
-            one, left = sets[at := queue.pop()], []
-            for other in rest:
-                a, b = len(one), len(sets[other])
+def by_text(least: float) -> Callable:
+    """Lines are similar if the Jaccard index of their shingles is at least ``least``."""
+
+    def compare(rows: pa.Table) -> Callable:
+        def alike_in(a: int, b: int) -> Callable:
+            sets = [shingles(x) for x in rows["line"].slice(a, b - a).to_pylist()]
+
+            def similar(one: frozenset[str], other: frozenset[str]) -> bool:
+                a, b = len(one), len(other)
                 # Sets of too different sizes can't be similar.
-                common = len(one & sets[other]) if min(a, b) >= least * max(a, b) else 0
-                if common >= least * (a + b - common) and common:
-                    links.append((names[at], names[other]))
-                    queue.append(other)
-                else:
-                    left.append(other)
-            rest = left
-    return links
+                common = len(one & other) if min(a, b) >= least * max(a, b) else 0
+                return common > 0 and common >= least * (a + b - common)
+
+            return lambda at, rest: np.array([similar(sets[at], sets[x]) for x in rest.tolist()], bool)
+
+        return alike_in
+
+    return compare
+
+
+def in_blocks(members: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The members sorted by group, with each group of over ``size`` rows replaced by one group for every two of its blocks."""
+    large = scratch.write(members.groupBy("group").agg(F.ceil(F.count("*") / size).cast("int").alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    split = members.join(large, "group", "left").withColumn("part", F.pmod(F.xxhash64("name"), parts).cast("int"))
+    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    pair = F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other"))
+    return split.withColumn("group", pair).select(members.columns).repartition("group").sortWithinPartitions("group")
 
 
 def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -139,42 +233,42 @@ def dedup_lines(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY
                 if len(begins):
                     names, place = content_names(points, begins, ends).view(np.int64), number << 32 | tie[row + text]
                     rows = first_of_each(names, doc[row + text], place)
-                    parts.append((names[rows], doc[row + text][rows], place[rows], band_numbers(points, begins[rows], ends[rows])))
+                    parts.append((names[rows], doc[row + text][rows], place[rows], signatures(points, begins[rows], ends[rows])))
             if parts:
-                names, docs, places, bands = (np.concatenate([p[k] for p in parts]) for k in range(4))
+                names, docs, places, signs = (np.concatenate([p[k] for p in parts]) for k in range(4))
                 rows = first_of_each(names, docs, places)
-                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BANDS, bands[rows].ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(names[rows]), pa.array(docs[rows]), pa.array(places[rows]), lists], names=["name", "doc", "place", "bands"])
+                yield pa.RecordBatch.from_arrays([pa.array(names[rows]), pa.array(docs[rows]), pa.array(places[rows]), as_binary(signs[rows])],
+                                                 names=["name", "doc", "place", "signature"])
 
     def buckets(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["bands"].flatten(), pa.array(np.repeat(batch["name"].to_numpy(), BANDS))], names=["bucket", "name"])
-
-    schema = "name bigint, doc bigint, place bigint, bands array<bigint>"
-    signed = scratch.write(texts.mapInArrow(sign, schema).repartition("name").mapInArrow(first_lines, schema))
-    sets = scratch.write(signed.select("name", "bands").mapInArrow(buckets, "bucket bigint, name bigint").repartition("bucket")
-                         .mapInArrow(candidate_sets, "bucket bigint, name bigint").distinct())
-
-    lines = scratch.write(signed.drop("bands"))
-    scratch.drop(signed)
-
-    # Only lines in a common bucket are read again, each from the one place where it occurs first.
+            if batch.num_rows:
+                numbers = bucket_numbers(byte_rows(pa.chunked_array([batch["signature"]])))
+                yield pa.RecordBatch.from_arrays([pa.array(numbers.ravel()), pa.array(np.repeat(batch["name"].to_numpy(), BANDS))], names=["bucket", "name"])
+
+    schema, link = "name bigint, doc bigint, place bigint, signature binary", "a bigint, b bigint"
+    signed = scratch.write(texts.mapInArrow(sign, schema).repartition("name").sortWithinPartitions("name", "doc", "place").mapInArrow(first_lines, schema))
+    lines = scratch.write(signed.drop("signature"))
+    sets = scratch.write(signed.select("name", "signature").mapInArrow(buckets, "bucket bigint, name bigint").repartition("bucket")
+                         .sortWithinPartitions("bucket").mapInArrow(shared_buckets, "bucket bigint, name bigint"))
+
+    # Signatures decide which lines are worth comparing, so each text travels once and not once for each bucket.
+    sketches = signed.select("name", F.substring("signature", 1, BANDS * ROWS).alias("sketch"))
+    members = sets.select(F.col("bucket").alias("group"), "name").join(sketches, "name")
+    likely = scratch.write(in_blocks(members, SKETCH_BLOCK, scratch).mapInArrow(lambda x: linked(x, by_sketch), link))
+    scratch.drop(signed, sets)
+    groups = connected_components(likely, scratch)
+    groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct()).select(F.col("id").alias("name"), F.col("component").alias("group"))
+
+    # Only these lines are read again, each from the one place where it occurs first.
     number, tie = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND((1 << 32) - 1)
-    wanted = (lines.join(sets.select("name").distinct(), "name").select("doc", tie.alias("tie"), F.struct("name", number.alias("number")).alias("line"))
+    wanted = (lines.join(groups, "name").select("doc", tie.alias("tie"), F.struct("name", "group", number.alias("number")).alias("line"))
               .groupBy("doc", "tie").agg(F.collect_list("line").alias("wanted")))
     pieces = texts.join(wanted, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("wanted", F.split("text", "\n").alias("lines"))
-    found = pieces.select(F.explode(F.transform("wanted", lambda w: F.struct(w["name"].alias("name"), F.col("lines")[w["number"]].alias("line")))).alias("found"))
+    found = pieces.select(F.explode(F.transform("wanted", lambda w: F.struct(w["name"].alias("name"), w["group"].alias("group"), F.col("lines")[w["number"]].alias("line")))).alias("found"))
     read = scratch.write(found.select("found.*"))
-    sizes = scratch.write(sets.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")))
-    members = sets.join(sizes, "bucket").join(read, "name").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
-    blocks = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = blocks.select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "name", "line")
-
-    def compare(group: pa.Table) -> pa.Table:
-        links = link_lines(group["line"].to_pylist(), group["name"].to_pylist(), least_similarity)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    links = blocks.groupBy("bucket", "first", "second").applyInArrow(compare, "a bigint, b bigint")
+    links = scratch.write(in_blocks(read, TEXT_BLOCK, scratch).mapInArrow(lambda x: linked(x, by_text(least_similarity)), link))
+    scratch.drop(read)
     groups = connected_components(links, scratch).withColumnRenamed("id", "name")
     first = (lines.select("name", "doc", "place").join(groups, "name", "left").groupBy(F.coalesce("component", "name").alias("group"))
              .agg(F.min(F.struct("doc", "place")).alias("at")).select("at.*"))
