@@ -421,6 +421,18 @@ def product_history_backfill(spark: SparkSession, tables_dir: str, store: str |
     return spark.read.parquet(f"{store}/dim_product")
 
 
+def category_hierarchy(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Categories with their parents and products, subcategories included; writes the category dimension with its parent keys."""
+    from larder.operators.category_tree import category_hierarchy as hierarchy, with_parents
+
+    store = store or scratch_store(spark, "datamart")
+    star = label_star_of(spark, tables_dir)
+    replace_table(hierarchy(star.dim_category, star.keyed_products), f"{store}/category_hierarchy")
+    found = spark.read.parquet(f"{store}/category_hierarchy")
+    replace_table(with_parents(star.dim_category, found), f"{store}/dim_category")
+    return found
+
+
 def brand_range_as_of(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Products per brand on each date (by default every year's end from 2012 to 2025), from the backfilled history."""
     from larder.operators.backfill import YEAR_ENDS, brand_range_as_of as ranges
