@@ -421,6 +421,13 @@ def product_history_backfill(spark: SparkSession, tables_dir: str, store: str |
     return spark.read.parquet(f"{store}/dim_product")
 
 
+def weekly_catalogue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete the whole catalogue was at the end of each week, over the dump and its delta."""
+    from larder.operators.catalogue import weekly_completeness
+
+    return weekly_completeness(feed(spark, tables_dir).unionByName(read_raw(spark, tables_dir, "product_batch")))
+
+
 def category_hierarchy(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Categories with their parents and products, subcategories included; writes the category dimension with its parent keys."""
     from larder.operators.category_tree import category_hierarchy as hierarchy, with_parents
