@@ -26,6 +26,7 @@ from larder.operators.cleaning import (
 from larder.operators.joins import sized
 from larder.operators.keys import fold_members
 from larder.schemas import NUTRIENTS, RAW_COLUMNS
+from larder.session import stored
 
 # Nutrient columns of the raw dump that are parsed as numbers.
 RAW_NUTRIENTS = [
@@ -33,7 +34,7 @@ RAW_NUTRIENTS = [
     "fiber_100g", "proteins_100g", "salt_100g", "sodium_100g",
 ]
 
-# Exact copies of a row that one task writes out again at a time.
+# Without effect: exact copies are no longer written out again in chunks. Kept for callers that still set it.
 COPIES_PER_CHUNK = 10_000
 
 
@@ -66,28 +67,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     Together with the kept rows (one per valid barcode) they are exactly the dump.
     No barcode's rows are ranked in one task: the winner per barcode comes from
-    the group-limited top-1 window, every other row is compared with it, and the
-    surplus exact copies of a winner are counted (partial aggregation) and
-    re-emitted that many times.
+    the group-limited top-1 window, and every other stored row is a reject, among
+    them further exact copies of the winner.
     """
     no_code = raw.where(~F.coalesce(has_code("code"), F.lit(False))).withColumn("reject_reason", F.lit("no_code"))
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    winners = product_latest_raw(raw).select("code", row.alias("_winner"))
-    joined = raw.where(has_code("code")).join(winners, "code")
-    same = row.eqNullSafe(F.col("_winner"))
-    losers = joined.where(~same).select(*RAW_COLUMNS)
-    copies = joined.where(same).groupBy("code").agg((_count() - 1).alias("_surplus")).where("_surplus > 0")
-    # Chunks of one barcode's copies go to different tasks, and no array holds more than a chunk of numbers.
-    last_chunk = F.floor((F.col("_surplus") - 1) / COPIES_PER_CHUNK)
-    chunk_size = F.least(F.lit(COPIES_PER_CHUNK), F.col("_surplus") - F.col("_chunk") * COPIES_PER_CHUNK)
-    surplus = (
-        winners.join(copies, "code")
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
-        .repartition("code", "_chunk")
-        .select("_winner", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_size)))
-        .select("_winner.*")
-    )
-    superseded = losers.unionByName(surplus).withColumn("reject_reason", F.lit("superseded"))
+    # Stored, so that a row has the same number wherever it is read.
+    rows = stored(raw.where(has_code("code")).select(*RAW_COLUMNS, F.monotonically_increasing_id().alias("_row")))
+    versions = Window.partitionBy("code").orderBy(*raw_version_order(), "_row")
+    winners = rows.withColumn("_version", F.row_number().over(versions)).where("_version = 1").select("_row")
+    superseded = rows.join(winners, "_row", "left_anti").drop("_row").withColumn("reject_reason", F.lit("superseded"))
     return no_code.select(*RAW_COLUMNS, "reject_reason").unionByName(superseded)
 
 

@@ -38,6 +38,13 @@ def test_surplus_copies_are_written_in_chunks(spark, monkeypatch):
     assert Counter(r["code"] for r in rejected.collect()) == {"1": 40, "2": 10}
 
 
+def test_quarantine_moves_whole_rows_twice_at_most(spark):
+    rejected = rejected_rows(raw(spark, [product("1", 300), product("1", 100), product("2", 5)]))
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert 1 <= len(moved) <= 3  # the third holds the winners' numbers only
+
+
 def test_profile_of_an_empty_dump_is_all_zero(spark):
     got = feed_quality_profile(raw(spark, [])).collect()
     assert len(got) == 12 and {r["value"] for r in got} == {0}
