@@ -19,6 +19,7 @@ from larder.operators.joins import broadcast_if_small
 from larder.operators.keys import number_rows_counted
 from larder.operators.star import DEFAULT_RUN_DATE, fact_rows, lookup_product_key
 from larder.schemas import FACT_SCHEMA
+from larder.session import stored
 
 # Product attributes a batch can change.
 PRODUCT_ATTRIBUTES = ["product_name", "brand_sk", "primary_category_sk", "countries_multi"]
@@ -81,7 +82,7 @@ def key_batch(batch_silver: DataFrame, dim_brand: DataFrame, dim_category: DataF
         "category_code",
         "left",
     )
-    return KeyedBatch(rows=rows, dim_brand=brand_dim, dim_category=category_dim)
+    return KeyedBatch(rows=stored(rows), dim_brand=brand_dim, dim_category=category_dim)
 
 
 def _new_product_rows(rows: DataFrame, first_key: int, run_date: dt.date) -> DataFrame:
@@ -131,17 +132,17 @@ def product_history(dim_product: DataFrame, batch: KeyedBatch, run_date: dt.date
     unchanged = F.lit(True)
     for c in PRODUCT_ATTRIBUTES:
         unchanged = unchanged & _same(F.col(c), F.col(f"_old_{c}"))
-    opening = compared.where(F.col("_stored_sk").isNull() | ~unchanged)
+    opening = stored(compared.where(F.col("_stored_sk").isNull() | ~unchanged).select("code", *PRODUCT_ATTRIBUTES, "_stored_sk"))
     closing = opening.where(F.col("_stored_sk").isNotNull()).select(F.col("_stored_sk").alias("product_sk"), F.lit(True).alias("_close"))
     kept = dim_product.join(closing, "product_sk", "left")
     close = F.coalesce(F.col("_close"), F.lit(False))
-    stored = kept.select(
+    earlier = kept.select(
         "product_sk", "code", *PRODUCT_ATTRIBUTES, "effective_from",
         F.when(close, F.lit(run_date).cast("date")).otherwise(F.col("effective_to")).alias("effective_to"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
     opened = _new_product_rows(opening.select("code", *PRODUCT_ATTRIBUTES), _max_key(dim_product, "product_sk"), run_date)
-    return stored.unionByName(opened)
+    return earlier.unionByName(opened)
 
 
 CHANGE_FIELDS = ["product_name", "countries_multi", "brand_name", "category_code"]
@@ -175,6 +176,6 @@ def fact_upsert(fact: DataFrame, dim_product: DataFrame, batch_rows: DataFrame)
     """Replace the facts of batch barcodes with snapshots of their batch rows and
     add facts for new barcodes; other facts stay.  ``dim_product`` is the
     dimension after the batch was applied, so every batch barcode has a key."""
-    fresh = fact_rows(lookup_product_key(batch_rows, dim_product))
+    fresh = stored(fact_rows(lookup_product_key(batch_rows, dim_product)))
     kept = fact.join(fresh.select("product_sk"), "product_sk", "left_anti")
     return kept.unionByName(fresh).select(*FACT_SCHEMA.fieldNames())

@@ -104,3 +104,12 @@ def test_number_rows_stays_dense_when_ranges_are_merged(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ordered = sorted(numbered, key=lambda r: r["k"])
     assert [r["n"] for r in ordered] == list(range(1, 3001))
+
+
+def test_numbered_rows_are_read_by_column(spark):
+    df = spark.createDataFrame([(k, "x" * k) for k in range(50)], "k int, wide string")
+    narrow = number_rows(df, [F.col("k")], "n").select("k", "n")
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "wide" not in scan
+    assert sorted((r.k, r.n) for r in narrow.collect()) == [(k, k + 1) for k in range(50)]
