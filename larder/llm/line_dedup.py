@@ -28,6 +28,8 @@ LIKELY = 25
 """Of all hashes, how many must agree before texts are compared: 99.5 % of pairs with a similarity of 0.8 have as many."""
 SKETCH_BLOCK, TEXT_BLOCK = 4000, 500
 """Lines compared at once; a larger group is split into blocks, and every pair of blocks is a group of its own."""
+CHAR_BITS = 12
+"""Five characters of so many bits fit into one number: enough for Latin, Greek, Cyrillic, Hebrew, Arabic and Indic letters."""
 BLANKS = (0x20, *range(0x09, 0x0E))
 
 
@@ -58,7 +60,11 @@ def signatures(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     counts = np.maximum(ends - begins - SHINGLE_CHARS + 1, 1)
     offsets = np.cumsum(counts) - counts
     start = np.arange(counts.sum()) + np.repeat(begins - offsets, counts)
-    hashes = Passages(points).names(start, np.minimum(start + SHINGLE_CHARS, np.repeat(ends, counts))).astype(np.uint32)
+    # Items after the last make a stretch begin at every place.
+    passages = Passages(np.append(points, np.zeros(SHINGLE_CHARS - 1, points.dtype)))
+    hashes = passages.names_everywhere(SHINGLE_CHARS).astype(np.uint32)[start]
+    short = np.flatnonzero(ends - begins < SHINGLE_CHARS)
+    hashes[offsets[short]] = passages.names(begins[short], ends[short]).astype(np.uint32)
     factors, masks = np.random.default_rng(3).integers(1 << 32, size=(2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
     least = np.empty((BANDS * ROWS, len(begins)), np.uint32)
     for k, (factor, mask) in enumerate(zip(factors, masks, strict=True)):
@@ -168,8 +174,11 @@ def linked(batches, compare: Callable):
 def by_sketch(rows: pa.Table) -> Callable:
     """Lines are likely to be similar if enough of their hashes agree."""
     sketches = byte_rows(rows["sketch"])
+    like_next = np.count_nonzero(sketches[1:] == sketches[:-1], axis=1) >= LIKELY
 
     def alike_in(a: int, b: int) -> Callable:
+        if b - a == 2:
+            return lambda at, rest: like_next[a : a + 1]
         part = sketches[a:b]
         return lambda at, rest: np.count_nonzero(part[rest] == part[at], axis=1) >= LIKELY
 
@@ -180,17 +189,42 @@ def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1)))
 
 
+def shingle_numbers(lines: list[str]) -> list[np.ndarray] | None:
+    """The shingles of each line as sorted numbers; None if a character is too high for five of them to fit into one."""
+    numbers = []
+    for line in lines:
+        points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        if len(points) and points.max() >= 1 << CHAR_BITS:
+            return None
+        count = max(1, len(points) - SHINGLE_CHARS + 1)
+        found = np.zeros(count, np.uint64)
+        for k in range(min(len(points), SHINGLE_CHARS)):
+            found = found << np.uint64(CHAR_BITS) | points[k : k + count]
+        found = np.sort(found)
+        numbers.append(found[np.append(True, found[1:] != found[:-1])])
+    return numbers
+
+
+def in_common(one: np.ndarray | frozenset[str], other: np.ndarray | frozenset[str]) -> int:
+    """How many shingles two lines share."""
+    if isinstance(one, frozenset):
+        return len(one & other)
+    both = np.sort(np.concatenate([one, other]))
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def by_text(least: float) -> Callable:
     """Lines are similar if the Jaccard index of their shingles is at least ``least``."""
 
     def compare(rows: pa.Table) -> Callable:
         def alike_in(a: int, b: int) -> Callable:
-            sets = [shingles(x) for x in rows["line"].slice(a, b - a).to_pylist()]
+            lines = rows["line"].slice(a, b - a).to_pylist()
+            sets = shingle_numbers(lines) or [shingles(x) for x in lines]
 
-            def similar(one: frozenset[str], other: frozenset[str]) -> bool:
+            def similar(one: np.ndarray | frozenset[str], other: np.ndarray | frozenset[str]) -> bool:
                 a, b = len(one), len(other)
                 # Sets of too different sizes can't be similar.
-                common = len(one & other) if min(a, b) >= least * max(a, b) else 0
+                common = in_common(one, other) if min(a, b) >= least * max(a, b) else 0
                 return common > 0 and common >= least * (a + b - common)
 
             return lambda at, rest: np.array([similar(sets[at], sets[x]) for x in rest.tolist()], bool)

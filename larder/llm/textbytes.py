@@ -106,6 +106,11 @@ class Passages:
         value = (self.sums[ends] - self.sums[begins]) * self.inverse[begins]
         return mixed(value + mixed((ends - begins).astype(np.uint64)))
 
+    def names_everywhere(self, length: int) -> np.ndarray:
+        """Names of the stretches of ``length`` items that begin at the first item, the second and so on."""
+        value = (self.sums[length:] - self.sums[:-length]) * self.inverse[: len(self.sums) - length]
+        return mixed(value + mixed(np.array([length], np.uint64)))
+
 
 def content_names(items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A 64-bit name for each stretch by its content, also where long stretches are very regular.
