@@ -34,6 +34,12 @@ def test_silver_limits_versions_before_the_shuffle_and_prunes_columns(spark, dat
     assert "SinglePartition" not in plan
 
 
+def test_silver_sorts_versions_by_a_number_before_their_barcode(spark, data_root, capsys):
+    silver(jobs.feed(spark, os.path.join(data_root, "sf0.001"))).explain("formatted")
+    sorts = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Arguments: [_w0")]
+    assert any("ASC NULLS FIRST, code" in line for line in sorts)
+
+
 @pytest.mark.parametrize(
     "name",
     ["fact_nutrition_table", "all_kpi_view", "top_brands_per_country", "top_brands_by_year",
