@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from larder.operators.cleaning import silver
+from larder.operators.cleaning import completeness_score, quality_issues, silver
 from larder.plans import jobs
 
 
@@ -67,3 +67,12 @@ def test_reports_leave_out_what_they_do_not_read(spark, data_root, capsys):
     plan = _plan(jobs.top_brands_ab_share(spark, os.path.join(data_root, "sf0.001")), capsys)
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "nutriscore_grade" in line]
     assert len(scans) == 1 and "countries_multi" not in scans[0]
+
+
+def test_fact_values_need_no_json_writer_and_no_division(spark, capsys):
+    rows = spark.createDataFrame([(None, "a", "b", 30.0, 1.0, 950.0)],
+                                 "product_name string, nutriscore_grade string, brand_name string, salt_100g double, sugars_100g double, energy_kcal_100g double")
+    values = rows.select(quality_issues().alias("issues"), completeness_score().alias("score"))
+    plan = _plan(values, capsys)
+    assert "StructsToJson" not in plan and " / " not in plan
+    assert [(r["issues"], str(r["score"])) for r in values.collect()] == [('["missing_name","high_salt","high_energy"]', "0.60")]
