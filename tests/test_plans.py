@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from larder.operators import star
 from larder.operators.cleaning import completeness_score, quality_issues, silver
 from larder.plans import jobs
+from tests.rows import product, raw
 
 
 def _plan(df, capsys) -> str:
@@ -69,6 +71,14 @@ def test_reports_leave_out_what_they_do_not_read(spark, data_root, capsys):
     assert len(scans) == 1 and "countries_multi" not in scans[0]
 
 
+def test_labels_are_made_distinct_without_a_row_for_each_product_and_label(spark, monkeypatch, capsys):
+    plans = []
+    store = star.stored
+    monkeypatch.setattr(star, "stored", lambda df: plans.append(_plan(df, capsys)) or store(df))
+    star.label_members(silver(raw(spark, [product("1", brands="a"), product("2", brands="A")])))
+    assert len(plans) == 1 and "Generate" not in plans[0]
+
+
 def test_fact_values_need_no_json_writer_and_no_division(spark, capsys):
     rows = spark.createDataFrame([(None, "a", "b", 30.0, 1.0, 950.0)],
                                  "product_name string, nutriscore_grade string, brand_name string, salt_100g double, sugars_100g double, energy_kcal_100g double")
