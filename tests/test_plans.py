@@ -71,6 +71,15 @@ def test_reports_leave_out_what_they_do_not_read(spark, data_root, capsys):
     assert len(scans) == 1 and "countries_multi" not in scans[0]
 
 
+def test_products_are_numbered_before_they_meet_their_labels(spark, monkeypatch):
+    seen = []
+    number = star.number_rows_counted
+    monkeypatch.setattr(star, "number_rows_counted", lambda df, *args, **more: seen.append(df.columns) or number(df, *args, **more))
+    built = star.build_star(silver(raw(spark, [product("2", brands="b"), product("1", brands="a")])))
+    assert len(seen) == 1 and "brand_sk" not in seen[0]
+    assert sorted((r["code"], r["product_sk"], r["brand_sk"]) for r in built.dim_product.collect()) == [("1", 1, 1), ("2", 2, 2)]
+
+
 def test_labels_are_made_distinct_without_a_row_for_each_product_and_label(spark, monkeypatch, capsys):
     plans = []
     store = star.stored
