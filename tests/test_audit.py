@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.audit import audit_star
+from larder.operators.star import Star
 from larder.plans import jobs
 from larder.plans.datamart import load_datamart, open_star
 
@@ -55,3 +56,25 @@ def test_each_check_fails_on_its_fault(star):
     assert sorted(faults) == CHECKS
     for name, (broken, violations) in faults.items():
         assert failed(broken).get(name) == violations, name
+
+
+def test_every_row_counts_when_keys_repeat_or_are_missing(spark):
+    facts = [(1, 10, '["missing_name"]'), (1, 10, "[]"), (2, None, None), (9, 11, "[]"), (None, 12, "[]")]
+    products = [(1, "a", None, 5, None, True), (1, "a", "name", 6, 7, True), (2, None, "name", None, 8, True), (None, None, "name", 5, 7, True), (3, "b", "name", 5, 7, False)]
+    star = Star(
+        dim_time=spark.createDataFrame([(10,), (10,), (13,), (None,)], "time_sk int"),
+        dim_brand=spark.createDataFrame([(5,), (5,), (None,)], "brand_sk bigint"),
+        dim_category=spark.createDataFrame([(7,)], "category_sk bigint"),
+        dim_country=None,
+        dim_product=spark.createDataFrame(products, "product_sk bigint, code string, product_name string, brand_sk bigint, primary_category_sk bigint, is_current boolean"),
+        fact=spark.createDataFrame(facts, "product_sk bigint, time_sk int, quality_issues_json string"),
+    )
+    assert {r["check_name"]: (r["checked"], r["violations"]) for r in audit_star(star).collect()} == {
+        "fact_product": (5, 2), "fact_time": (4, 2), "product_fact": (5, 2), "time_fact": (4, 2),
+        "product_brand": (4, 1), "product_category": (4, 1), "product_code": (4, 2), "fact_name": (3, 1),
+    }
+
+
+def test_each_two_tables_meet_once(star):
+    """Products with facts, brands and categories, and facts with days."""
+    assert audit_star(star)._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 4
